@@ -28,9 +28,9 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed table."""
+    """True when a table folder exists at ``path``."""
     fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p)) and bool(fs.exists(_fs_path(spark, path.rstrip("/") + "/_SUCCESS")[1]))
+    return bool(fs.exists(p))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -69,21 +69,25 @@ def first_per_key(batch: DataFrame, keys: list[str], order: list) -> DataFrame:
 
 
 def insert_if_absent(spark: SparkSession, target_path: str, batch: DataFrame, keys: list[str],
-                     order: list, partition_col: str) -> DataFrame:
+                     order: list, partition_col: str, columns: list[str] | None = None,
+                     extra: list[str] | tuple = ()) -> DataFrame:
     """Append rows of ``batch`` whose key is not yet in the target; the first write wins.
 
     Within the batch the first row of a key in ``order`` wins; a key already
     stored keeps its stored row. The anti join reads only the keys of the target
-    partitions the batch touches. Returns the rows actually added (checkpointed).
-    A replay adds nothing.
+    partitions the batch touches. ``columns`` are the stored columns (default:
+    all of the batch); ``extra`` columns are returned but not stored. Returns
+    the rows actually added (checkpointed). A replay adds nothing.
     """
     winners = first_per_key(batch, keys, order)
+    if columns is not None:
+        winners = winners.select(*columns, *extra, partition_col)
     if table_exists(spark, target_path):
         touched = _distinct_values(winners, partition_col)
         stored_keys = read_partitions(spark, target_path, partition_col, touched).select(*keys)
         winners = winners.join(stored_keys, keys, "left_anti")
     added = cut_lineage(winners)
-    (added.write.mode("append").partitionBy(partition_col).parquet(target_path))
+    added.drop(*extra).write.mode("append").partitionBy(partition_col).parquet(target_path)
     return added
 
 
