@@ -115,12 +115,15 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, lake: Lake, batch_silve
         raise ValueError(f"late must be 'drop' or 'recompute', not {late!r}")
     if batch_silver is None:
         raise ValueError("recompute mode needs the new batch of silver rows")
-    recompute_touched(spark, silver, batch_silver, lake)
+    recompute_touched(spark, silver, batch_silver.select("station_id", "observation_date"), lake)
 
 
-def recompute_touched(spark: SparkSession, silver: DataFrame, batch_silver: DataFrame, lake: Lake) -> None:
-    """Rebuild every station day, station month and month that ``batch_silver`` touches."""
-    touched_days = batch_silver.select("station_id", "observation_date").distinct()
+def recompute_touched(spark: SparkSession, silver: DataFrame, touched: DataFrame, lake: Lake) -> None:
+    """Rebuild every station day in ``touched`` (station_id, observation_date) and its months.
+
+    A touched day left without rows disappears from the station-day mart.
+    """
+    touched_days = touched.select("station_id", "observation_date").distinct()
     months = [r[0] for r in touched_days.select(month_start("observation_date")).distinct().collect()]
     if not months:
         return
