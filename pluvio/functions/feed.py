@@ -111,8 +111,7 @@ def decode_features(df: DataFrame, feature: str = "feature", keep: list[str] | N
     def coordinate(i: int) -> Column:
         return F.get(coords, i).try_cast("double")
 
-    return staged.select(
-        *keep,
+    decoded = F.struct(
         props[TEXT_MEMBERS["station_id"]].alias("station_id"),
         props[TEXT_MEMBERS["station_name"]].alias("station_name"),
         observed.alias("observation_time"),
@@ -124,3 +123,7 @@ def decode_features(df: DataFrame, feature: str = "feature", keep: list[str] | N
         F.col("_props_text").alias("payload"),
         reason.alias("reject_reason"),
     )
+    # Emitting the decoded row through a generator stops the optimizer from
+    # pushing later filters below it, which would inline (and repeat) the JSON
+    # parsing inside the filter; each text is parsed exactly once.
+    return staged.select(*keep, F.inline(F.array(decoded)))

@@ -28,6 +28,20 @@ POLL_COLUMNS = ["poll_id", "poll_station_id", "polled_at", "status_code"]
 FIRST_VERSION_ORDER = ["polled_at", "poll_id", "feature_index"]
 
 
+def spread(polls: DataFrame) -> DataFrame:
+    """Spread documents over all cores when the input arrives in fewer partitions.
+
+    A few large files of heavy JSON bodies would otherwise be decoded by a
+    handful of tasks; at scale the input already has many partitions and this
+    adds nothing.
+    """
+    spark = polls.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if polls.isStreaming or polls.rdd.getNumPartitions() >= cores:
+        return polls
+    return polls.repartition(cores, "poll_id")
+
+
 def documents(polls: DataFrame) -> DataFrame:
     """Polls with their parsed ``features`` array (null when the body is null or lacks one)."""
     return polls.select(
@@ -38,13 +52,14 @@ def documents(polls: DataFrame) -> DataFrame:
 
 def feature_texts(docs: DataFrame) -> DataFrame:
     """One row per element of each document's features array, with its 0-based position."""
-    return docs.select(*POLL_COLUMNS,
-                       F.posexplode("features").alias("feature_index", "feature"))
+    exploded = docs.select(*POLL_COLUMNS,
+                           F.posexplode_outer("features").alias("feature_index", "feature"))
+    return exploded.where(F.col("feature_index").isNotNull())
 
 
 def decoded_features(polls: DataFrame) -> DataFrame:
     """Every feature decoded, with poll columns and its reject reason (null when valid)."""
-    return decode_features(feature_texts(documents(polls)), "feature",
+    return decode_features(feature_texts(documents(spread(polls))), "feature",
                            keep=POLL_COLUMNS + ["feature_index"])
 
 
@@ -83,8 +98,8 @@ def valid_features(decoded: DataFrame, strict: bool = False) -> DataFrame:
     """
     if strict:
         failure = F.raise_error(F.concat(F.lit("rejected feed feature: "), F.col("reject_reason")))
-        return (decoded.withColumn("_check", F.when(F.col("reject_reason").isNotNull(), failure))
-                .where(F.col("reject_reason").isNull()).drop("_check"))
+        return decoded.where(F.when(F.col("reject_reason").isNull(), F.lit(True))
+                             .otherwise(failure.cast("boolean")))
     return decoded.where(F.col("reject_reason").isNull())
 
 
