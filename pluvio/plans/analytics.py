@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.time import MICROS_PER_HOUR
 from pluvio.operators import approx, cooccurrence, learning
+from pluvio.operators.marts import SILVER_SQL
 from pluvio.operators.order_stats import nearest_rank_percentiles
 from pluvio.plans.marts import silver_from_landing, station_days
 from pluvio.sources import tables
@@ -62,3 +63,33 @@ def station_rain_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     days = (silver_from_landing(spark, root).groupBy("station_id", "observation_date")
             .agg(F.bool_or("is_raining").alias("rainy")))
     return cooccurrence.rain_cooccurrence(days)
+
+
+# Reference SQL for DuckDB over the landing table `observations`.
+LATENCY_SQL = """
+WITH l AS (SELECT station_id, ingested_at,
+                  (epoch_us(ingested_at) - epoch_us(observation_time)) / 60000000.0 AS lag_min
+           FROM observations),
+     r AS (SELECT station_id, lag_min,
+                  row_number() OVER (PARTITION BY station_id ORDER BY lag_min) AS k,
+                  count(*) OVER (PARTITION BY station_id) AS n
+           FROM l WHERE lag_min IS NOT NULL),
+     p AS (SELECT station_id,
+                  max(CASE WHEN k = (n * 50 + 99) // 100 THEN lag_min END) AS median_lag_min,
+                  max(CASE WHEN k = (n * 95 + 99) // 100 THEN lag_min END) AS p95_lag_min
+           FROM r GROUP BY station_id)
+SELECT l.station_id, count(lag_min) AS measured_rows, any_value(p.median_lag_min) AS median_lag_min,
+       any_value(p.p95_lag_min) AS p95_lag_min, max(lag_min) AS max_lag_min,
+       count_if(lag_min > 1440) AS late_rows, count_if(ingested_at IS NULL) AS unstamped_rows
+FROM l LEFT JOIN p USING (station_id) GROUP BY l.station_id
+"""
+
+RAIN_COOCCURRENCE_SQL = f"""
+WITH d AS (SELECT station_id, observation_date, bool_or(is_raining) AS r
+           FROM ({SILVER_SQL}) s GROUP BY 1, 2)
+SELECT a.station_id AS station_a, b.station_id AS station_b, count(*) AS shared_days,
+       count_if(a.r AND b.r) AS both_rainy, count_if(a.r OR b.r) AS either_rainy,
+       count_if(a.r AND b.r) / count_if(a.r OR b.r) AS jaccard
+FROM d a JOIN d b ON a.observation_date = b.observation_date AND a.station_id < b.station_id
+GROUP BY 1, 2 HAVING count_if(a.r AND b.r) > 0
+"""
