@@ -59,7 +59,7 @@ def region_months_sorted(region_month: DataFrame) -> DataFrame:
     return region_month.orderBy("month")
 
 
-# Reference SQL for the marts over the landing table `observations`, for DuckDB.
+# SQL stating the expected marts, for DuckDB over the landing table `observations`.
 SILVER_SQL = """
 SELECT station_id, station_name,
        observation_time AS observation_time_utc,

@@ -65,7 +65,7 @@ def station_rain_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return cooccurrence.rain_cooccurrence(days)
 
 
-# Reference SQL for DuckDB over the landing table `observations`.
+# SQL stating the expected result, for DuckDB over the landing table `observations`.
 LATENCY_SQL = """
 WITH l AS (SELECT station_id, ingested_at,
                   (epoch_us(ingested_at) - epoch_us(observation_time)) / 60000000.0 AS lag_min

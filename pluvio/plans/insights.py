@@ -98,7 +98,7 @@ def payload_member_inventory(spark: SparkSession, root: str) -> DataFrame:
     return insights.payload_members(tables.observations(spark, root))
 
 
-# Reference SQL for DuckDB over the landing table `observations`.
+# SQL stating the expected result, for DuckDB over the landing table `observations`.
 _SILVER = marts.SILVER_SQL
 
 RAIN_ONSET_SQL = f"""
