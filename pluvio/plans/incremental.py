@@ -158,3 +158,15 @@ def insert_if_absent(spark: SparkSession, root: str, lake_root: str | None = Non
         writers.insert_if_absent(spark, landing, inserts, KEY, [F.col("_seq")], PARTITION_COL,
                                  columns=OBSERVATION_COLUMNS)
     return read_landing(spark, landing)
+
+
+# SQL stating the expected result, for DuckDB over `observations` and `obs_changes`.
+INSERT_IF_ABSENT_SQL = f"""
+SELECT {", ".join(OBSERVATION_COLUMNS)} FROM observations
+UNION ALL
+SELECT {", ".join(OBSERVATION_COLUMNS)} FROM (
+  SELECT * FROM obs_changes c WHERE _op = 'I'
+    AND NOT EXISTS (SELECT 1 FROM observations o
+                    WHERE o.station_id = c.station_id AND o.observation_time = c.observation_time)
+  QUALIFY row_number() OVER (PARTITION BY station_id, observation_time ORDER BY _seq) = 1)
+"""

@@ -162,3 +162,25 @@ def test_check_not_null_counts(spark, odd):
     got = {r.column_name: r.null_rows for r in pipeline.check_not_null(spark, odd).collect()}
     pdf = tables.observations(spark, odd).toPandas()
     assert got == {c: int(pdf[c].isna().sum()) for c in pdf.columns}
+
+
+def test_payload_inventory_matches_python_json(spark, odd):
+    import json
+    from collections import Counter
+    rows_, empty, nulls, long_ = Counter(), Counter(), Counter(), Counter()
+    for (payload,) in tables.observations(spark, odd).select("payload").collect():
+        doc = json.loads(payload)
+        for k, v in doc.items():
+            rows_[k] += 1
+            empty[k] += v == {}
+            nulls[k] += isinstance(v, dict) and "value" in v and v["value"] is None
+            text = json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+            long_[k] += len(text) > 1000
+    got = {r.member: (r.rows, r.empty_object_rows, r.null_value_rows, r.long_rows)
+           for r in pipeline_payload(spark, odd)}
+    assert got == {k: (rows_[k], empty[k], nulls[k], long_[k]) for k in rows_}
+
+
+def pipeline_payload(spark, root):
+    from pluvio.plans import insights
+    return insights.payload_member_inventory(spark, root).collect()
