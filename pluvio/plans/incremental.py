@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.time import month_start, utc_date
 from pluvio.operators import clean, incremental, layers, marts, writers
+from pluvio.operators import marts as marts_sql
 from pluvio.operators.layers import PARTITION_COL, Lake
 from pluvio.schemas import KEY, OBSERVATION_COLUMNS, STATION_DAY_COLUMNS
 from pluvio.session import run_dir
@@ -170,3 +171,42 @@ SELECT {", ".join(OBSERVATION_COLUMNS)} FROM (
                     WHERE o.station_id = c.station_id AND o.observation_time = c.observation_time)
   QUALIFY row_number() OVER (PARTITION BY station_id, observation_time ORDER BY _seq) = 1)
 """
+
+_CUT = "TIMESTAMPTZ '2024-07-15 12:00:00+00'"
+_SILVER_FIRST = marts_sql.SILVER_SQL.replace(
+    "WHERE observation_time IS NOT NULL",
+    f"WHERE observation_time IS NOT NULL AND (ingested_at IS NULL OR ingested_at < {_CUT})")
+_SILVER_SECOND = marts_sql.SILVER_SQL.replace(
+    "WHERE observation_time IS NOT NULL",
+    f"WHERE observation_time IS NOT NULL AND ingested_at >= {_CUT}")
+_DAYS = """
+SELECT station_id, station_name, observation_date, bool_or(is_raining) AS was_raining,
+       sum(coalesce(precipitation_last_3h_mm, 0)) AS total_precip_mm,
+       min(observation_time_utc) AS first_observation, max(observation_time_utc) AS last_observation
+FROM ({silver}) s {where} GROUP BY 1, 2, 3
+"""
+
+REFRESH_GOLD_INCREMENTAL_SQL = f"""
+WITH run1 AS ({_DAYS.format(silver=_SILVER_FIRST, where="")}),
+     run2 AS ({_DAYS.format(silver=marts_sql.SILVER_SQL,
+                            where="WHERE observation_date >= (SELECT max(observation_date) FROM run1)")})
+SELECT * FROM run1 WHERE NOT EXISTS (SELECT 1 FROM run2 WHERE run2.station_id = run1.station_id
+                                     AND run2.observation_date = run1.observation_date)
+UNION ALL SELECT * FROM run2
+"""
+
+DELETE_INSERT_MERGE_SQL = f"""
+WITH target AS ({_DAYS.format(silver=_SILVER_FIRST, where="")}),
+     batch AS ({_DAYS.format(silver=_SILVER_SECOND, where="")})
+SELECT * FROM target WHERE NOT EXISTS (SELECT 1 FROM batch WHERE batch.station_id = target.station_id
+                                       AND batch.observation_date = target.observation_date)
+UNION ALL SELECT * FROM batch
+"""
+
+LATE_ROWS_MISSED_SQL = f"""
+SELECT station_id, observation_date, count(*) AS late_rows,
+       sum(coalesce(precipitation_last_3h_mm, 0)) AS late_precip_mm, bool_or(is_raining) AS rain_missed
+FROM ({_SILVER_SECOND}) s
+WHERE observation_date < (SELECT max(observation_date) FROM ({_SILVER_FIRST}) f)
+GROUP BY 1, 2
+"""
