@@ -210,3 +210,35 @@ FROM ({_SILVER_SECOND}) s
 WHERE observation_date < (SELECT max(observation_date) FROM ({_SILVER_FIRST}) f)
 GROUP BY 1, 2
 """
+
+_STATION_MONTHS = """
+SELECT station_id, CAST(date_trunc('month', observation_date) AS DATE) AS month,
+       sum(total_precip_mm) AS monthly_precip_mm, count(*) AS days_with_data,
+       count_if(was_raining) AS rainy_days
+FROM ({days}) d {where} GROUP BY 1, 2
+"""
+_REGION_MONTHS = """
+SELECT CAST(date_trunc('month', observation_date) AS DATE) AS month,
+       count_if(r) AS rainy_days_in_month, count(*) AS total_days_observed
+FROM (SELECT observation_date, bool_or(was_raining) AS r FROM ({days}) d {where} GROUP BY 1) g
+GROUP BY 1
+"""
+_RUN1_DAYS = _DAYS.format(silver=_SILVER_FIRST, where="")
+
+STATION_MONTHLY_INCREMENTAL_SQL = f"""
+WITH run1 AS ({_STATION_MONTHS.format(days=_RUN1_DAYS, where="")}),
+     run2 AS ({_STATION_MONTHS.format(days=REFRESH_GOLD_INCREMENTAL_SQL,
+                                      where="WHERE observation_date >= (SELECT max(month) FROM run1)")})
+SELECT * FROM run1 WHERE NOT EXISTS (SELECT 1 FROM run2 WHERE run2.station_id = run1.station_id
+                                     AND run2.month = run1.month)
+UNION ALL SELECT * FROM run2
+"""
+
+REGION_MONTHLY_INCREMENTAL_SQL = f"""
+WITH run1 AS ({_REGION_MONTHS.format(days=_RUN1_DAYS, where="")}),
+     run2 AS ({_REGION_MONTHS.format(days=REFRESH_GOLD_INCREMENTAL_SQL,
+                                     where="WHERE observation_date >= (SELECT max(month) FROM run1)")})
+SELECT * FROM run1 WHERE month NOT IN (SELECT month FROM run2)
+UNION ALL SELECT * FROM run2
+ORDER BY month
+"""
