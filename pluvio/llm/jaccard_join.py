@@ -148,7 +148,7 @@ def _shared_prefixes(groups: DataFrame, buckets: int) -> DataFrame:
 
 
 def _likely(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share enough prefix shingles to reach the similarity: ``a``, ``b``.
+    """Pairs of similar size that share enough prefix shingles to reach the similarity: ``a``, ``b``.
 
     Whatever they share beyond the prefixes is at most the longer rest of the two.
     """
@@ -156,7 +156,8 @@ def _likely(pairs: DataFrame, percent: int) -> DataFrame:
         return F.floor((percent * F.col(size) + 99) / 100) - 1
 
     needed = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
-    return pairs.where(F.col("shared") >= needed - F.greatest(rest("size_a"), rest("size_b"))).select("a", "b")
+    near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    return pairs.where(near & (F.col("shared") >= needed - F.greatest(rest("size_a"), rest("size_b")))).select("a", "b")
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:

@@ -29,7 +29,9 @@ from pluvio.llm.text import eights, grams, mix, slices, word_hashes, words
 
 # Bytes of text cut at one time, and bytes of pieces that a bucket should hold.
 SLICE_BYTES = {"bytes": 2 << 20, "words": 6 << 20}
-BUCKET_BYTES = 12 << 20
+BUCKET_BYTES = 32 << 20
+# Pieces are most of what is shuffled, so they are packed tightly.
+LEVEL = 5
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _RANGES = "doc_id long, start long, stop long"
@@ -113,18 +115,24 @@ def windows_within(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     return np.arange(len(text)) + first, text
 
 
-def _pack(doc: np.ndarray, start: np.ndarray, size: np.ndarray, text: bytes, level: int) -> bytes:
-    jumps = np.diff(doc, prepend=np.int64(0))
-    plain = struct.pack("<q", len(doc)) + jumps.tobytes() + start.astype(np.int64).tobytes() + size.astype(np.int64).tobytes()
-    heads = np.frombuffer(plain[8:], dtype=np.uint8).reshape(-1, 8).T.tobytes()
-    return zstandard.ZstdCompressor(level=level).compress(plain[:8] + heads + text)
+def _pack(doc: np.ndarray, start: np.ndarray, size: np.ndarray, text: bytes) -> bytes:
+    """Rows in order of document and start, as small steps laid out byte plane by byte plane."""
+    steps = np.diff(start, prepend=np.int64(0))
+    first = np.flatnonzero(np.diff(doc, prepend=~doc[:1]))
+    steps[first] = start[first]
+    heads = np.concatenate([np.diff(doc, prepend=np.int64(0)), steps, size]).astype("<i8")
+    planes = heads.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return zstandard.ZstdCompressor(level=LEVEL).compress(struct.pack("<q", len(doc)) + planes + text)
 
 
 def _unpack(payload: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
     plain = zstandard.ZstdDecompressor().decompress(payload)
     (n,) = struct.unpack_from("<q", plain)
-    heads = np.frombuffer(plain, dtype=np.uint8, count=24 * n, offset=8).reshape(8, -1).T.copy().view(np.int64).ravel()
-    return np.cumsum(heads[:n]), heads[n:2 * n], heads[2 * n:], plain[8 + 24 * n:]
+    heads = np.frombuffer(plain, dtype=np.uint8, count=24 * n, offset=8).reshape(8, -1).T.copy().view("<i8").ravel()
+    doc, steps = np.cumsum(heads[:n]), heads[n:2 * n]
+    first = np.flatnonzero(np.diff(doc, prepend=~doc[:1]))
+    total = np.cumsum(steps)
+    return doc, total - np.repeat(total[first] - steps[first], np.diff(np.append(first, n))), heads[2 * n:], plain[8 + 24 * n:]
 
 
 def _cut(doc_ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, shape: Shape, buckets: int
@@ -162,10 +170,10 @@ def _cut(doc_ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, shape: Shap
         if i < j:
             own = rows[i:j]
             strings = b"".join([view[x:y] for x, y in zip(low[own].tolist(), high[own].tolist())])
-            yield b, b"P" + _pack(doc[own], inside[own], high[own] - low[own], strings, 3)
+            yield b, b"P" + _pack(doc[own], inside[own], high[own] - low[own], strings)
     if len(known := np.flatnonzero(~sent)):
         spot = int(doc[known[0]]) % buckets
-        yield spot, b"R" + _pack(doc[known], inside[known], (stop - start)[known], b"", 1)
+        yield spot, b"R" + _pack(doc[known], inside[known], (stop - start)[known], b"")
 
 
 def _merged(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:

@@ -20,7 +20,7 @@ from pluvio.llm.substring_dedup import first_owner
 from pluvio.llm.text import eights, text_bytes
 
 WINDOW_BYTES = 50
-TRIGGER_BYTES = 16
+TRIGGER_BYTES = 10
 
 
 def _ranks(keys: np.ndarray) -> np.ndarray:
