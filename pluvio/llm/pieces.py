@@ -220,42 +220,38 @@ def _read(payloads: list[bytes]) -> Pieces:
                   np.concatenate([[0], np.cumsum(np.concatenate(size))]))
 
 
-def _known_by(pieces: Pieces, shape: Shape) -> np.ndarray:
-    """Per piece: its smallest gram, a hash of its content, its elements, and two side keys.
+def _known_by(pieces: Pieces, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+    """Per piece its smallest gram, a hash of its content and its elements; and the sides of that gram.
 
     A window holds the smallest gram and, on one side of it at least, half of the other
-    elements. So two pieces can only share a window if they agree in the gram with that half
-    to its left, or with that half to its right. A piece where the gram stands several times
-    has zeros there and is always compared.
+    elements. So two pieces can only share a window if they agree in the gram with that half to
+    its left, or with that half to its right. Sides are rows of piece and hash, two for each
+    place where the gram stands (fewer at the ends).
     """
-    found, half = [], (shape.width - shape.gram) // 2
+    known, sides, half = [], [], (shape.width - shape.gram) // 2
     for first, last in _chunks(np.diff(pieces.bounds)):
         offsets = pieces.bounds[first:last + 1]
         unit = elements(pieces.data[offsets[0]:offsets[-1]], offsets - offsets[0], shape)
-        begin, close = unit.offsets[:-1], unit.offsets[1:] - shape.gram + 1
+        begin, close, count = unit.offsets[:-1], unit.offsets[1:] - shape.gram + 1, np.diff(unit.offsets)
         key = np.minimum.reduceat(np.append(unit.grams, ~np.uint64(0)), np.stack([begin, close], axis=1).ravel())[::2]
-        spread = np.full(len(unit.grams) + shape.gram - 1, ~np.uint64(0))
-        spread[:] = np.repeat(key, np.diff(unit.offsets))
-        spots = np.flatnonzero(unit.grams == spread[:len(unit.grams)])
-        spots = spots[spots < np.repeat(close, np.diff(unit.offsets))[spots]]
-        low = np.searchsorted(spots, begin)
-        once = np.searchsorted(spots, close) - low == 1
-        spot, content = spots[low], running(unit.grams)
-        left, right = np.maximum(spot - half, begin), np.minimum(spot + half + 1, close)
-        sides = [np.where(once, np.where(fits, content(x, y), np.uint64(1)), np.uint64(0))
-                 for x, y, fits in ((left, spot + 1, spot - half >= begin), (spot, right, spot + half + 1 <= close))]
-        found.append(np.stack([key, content(begin, close), np.diff(unit.offsets).astype(np.uint64), *sides]))
-    return np.concatenate(found, axis=1)
-
-
-def _meets_other(side: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Whether a side key occurs in several documents. 0 always counts, 1 never."""
-    order = np.argsort(side, kind="stable")
+        spots = np.flatnonzero(unit.grams == np.repeat(key, count)[:len(unit.grams)])
+        of = np.searchsorted(unit.offsets, spots, side="right") - 1
+        content = running(unit.grams)
+        for low, high, salt in ((spots - half, spots + 1, 0), (spots, spots + half + 1, 1)):
+            fits = (low >= begin[of]) & (high <= close[of])
+            sides.append(np.stack([(of[fits] + first).astype(np.uint64), content(low[fits], high[fits]) ^ np.uint64(salt)]))
+        known.append(np.stack([key, content(begin, close), count.astype(np.uint64)]))
+    return np.concatenate(known, axis=1), np.concatenate(sides, axis=1)
+
+
+def _several(side: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether each side occurs in several documents."""
+    order = np.argsort(side)
     head = np.flatnonzero(_heads(side[order]))
-    several = np.minimum.reduceat(doc[order], head) != np.maximum.reduceat(doc[order], head)
     out = np.empty(len(side), dtype=bool)
-    out[order] = np.repeat(several, np.diff(np.append(head, len(order))))
-    return (out | (side == 0)) & (side != 1)
+    out[order] = np.repeat(np.minimum.reduceat(doc[order], head) != np.maximum.reduceat(doc[order], head),
+                           np.diff(np.append(head, len(order))))
+    return out
 
 
 def _chunks(sizes: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[int, int]]:
@@ -288,7 +284,7 @@ def _meet(payloads: Iterator[bytes], shape: Shape, match: Match) -> Iterator[pa.
     if not packed:
         return
     pieces = _read(packed)
-    key, content, count, left, right = _known_by(pieces, shape)
+    (key, content, count), (side_of, side) = _known_by(pieces, shape)
     count = count.astype(np.int64)
     order, content_of = np.lexsort((pieces.doc, content, key)), content
     key, content, doc = key[order], content[order], pieces.doc[order]
@@ -305,10 +301,15 @@ def _meet(payloads: Iterator[bytes], shape: Shape, match: Match) -> Iterator[pa.
     rest, group = order[(texts > 1) & apart], group[(texts > 1) & apart]
     if not len(rest):
         return
-    near = _meets_other(left[rest], pieces.doc[rest]) | _meets_other(right[rest], pieces.doc[rest])
-    # Pieces where the gram stands once could share windows with one where it stands more often.
-    near |= np.isin(group, group[left[rest] == 0])
-    rest, group = rest[near], group[near]
+    # Of these, only pieces with a side that another document has can share a window.
+    near = np.zeros(len(pieces.doc), dtype=bool)
+    near[rest] = True
+    asked = near[side_of := side_of.astype(np.int64)]
+    side_of, side = side_of[asked], side[asked]
+    near[:] = False
+    if len(side):
+        near[side_of[_several(side, pieces.doc[side_of])]] = True
+    rest, group = rest[near[rest]], group[near[rest]]
     if not len(rest):
         return
     # The dictionary: each distinct piece once, with its first document; then its occurrences.

@@ -34,26 +34,35 @@ def _ranks(keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def suffix_ranks(data: np.ndarray, width: int) -> np.ndarray:
-    """Where each suffix stands in suffix order by its first ``width`` bytes; equal ones share a rank.
+def suffix_ranks(data: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """Where the suffixes from ``at`` on stand in suffix order by their first ``width`` bytes.
 
-    Ranks by eight bytes are doubled until they span the width; zeros follow the end.
+    Equal ones share a rank. Ranks by eight bytes are multiplied: as many neighbouring ranks as
+    fit in 64 bits make a key for so many times the bytes. Only the last keys are limited to
+    ``at``. Zeros follow the end of ``data``.
     """
-    if width < 8:
-        return _ranks(eights(data)[:-1].byteswap() >> np.uint64(64 - 8 * width))
-    ranks, span = _ranks(eights(data)[:-1].byteswap()), 8
-    while span < width:
-        step = min(span, width - span)
-        later = np.zeros_like(ranks)
-        later[:max(0, len(ranks) - step)] = ranks[step:] + np.uint64(1)
-        ranks = _ranks(ranks << np.uint64(32) | later)
-        span += step
-    return ranks
+    keys, span = eights(data)[:-1].byteswap(), min(8, width)
+    keys >>= np.uint64(64 - 8 * span)
+    if span == width:
+        return _ranks(keys[at])
+    while True:
+        ranks = _ranks(keys) + np.uint64(1)
+        bits = int(ranks.max()).bit_length()
+        steps = np.minimum(np.arange(64 // bits) * span, width - span)
+        last = int(steps[-1]) == width - span
+        ranks = np.concatenate([ranks, np.zeros(int(steps[-1]), np.uint64)])
+        places = at if last else np.arange(len(data))
+        keys = np.zeros(len(places), np.uint64)
+        for step in np.unique(steps).tolist():
+            keys = keys << np.uint64(bits) | ranks[places + step]
+        if last:
+            return _ranks(keys)
+        span += int(steps[-1])
 
 
 def _match(width: int):
     def match(data: np.ndarray, unit: Elements, at: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        return first_owner(suffix_ranks(data, width)[at], docs)
+        return first_owner(suffix_ranks(data, at, width), docs)
 
     return match
 
