@@ -28,12 +28,17 @@ from pluvio.session import run_dir
 SHINGLE_WORDS = 5
 PERCENT = 75
 SLICE_BYTES = 4 << 20
-# Counters that estimate how frequent shingles are. Any order is right; a good one is fast.
-COUNTERS, BLOCK = 1 << 20, 1 << 12
+# Counters that estimate how frequent shingles are: one for so many bytes of text, up to a limit
+# of 64 MB. Any order of shingles is right; a good one is fast.
+COUNTED_BYTES, FEWEST, MOST, BLOCK = 200, 1 << 16, 1 << 24, 1 << 12
 # Bits that tell which documents to read again. More documents than bits only cost time.
 MARKS = 1 << 23
 # Prefix shingles that a bucket should hold.
 BUCKET_ROWS = 400_000
+# Groups that share a shingle are first compared with one of them, with more where they are many.
+LEADERS, MANY = 8, 16
+# Shingles that a pair must share among the rarest ones of both, where there are that many.
+COMMON = 8
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +69,11 @@ def prefix_length(size, percent: int):
     return size - (percent * size + 99) // 100 + 1
 
 
+def overlap(size_a, size_b, percent: int):
+    """Shingles that two sets of these sizes must share to be similar."""
+    return (percent * (size_a + size_b) + 99 + percent) // (100 + percent)
+
+
 def _sets(batches: Iterator[pa.RecordBatch], n: int):
     for batch in batches:
         for row, data, offsets in slices(batch.column(1), SLICE_BYTES):
@@ -72,14 +82,16 @@ def _sets(batches: Iterator[pa.RecordBatch], n: int):
 
 def _frequencies(docs: DataFrame, n: int) -> np.ndarray:
     """Roughly how often each shingle occurs, by counters that shingles share."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counters = min(MOST, max(FEWEST, 1 << (size // COUNTED_BYTES).bit_length()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, dtype=np.int64)
+        total = np.zeros(counters, dtype=np.int64)
         for batch in batches:
             for _, data, offsets in slices(batch.column(0), SLICE_BYTES):
                 data = LOWER[data]
                 starts, ends, _ = words(data, offsets)
-                total += np.bincount((grams(word_hashes(data, starts, ends), n) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                total += np.bincount((grams(word_hashes(data, starts, ends), n) % np.uint64(counters)).astype(np.int64), minlength=counters)
         if total.any():
             packed = [zstandard.compress(x.tobytes(), 1) for x in total.reshape(-1, BLOCK)]
             yield pa.record_batch([pa.array(range(len(packed)), pa.int64()), pa.array(packed, pa.binary())], names=["block", "counts"])
@@ -89,62 +101,73 @@ def _frequencies(docs: DataFrame, n: int) -> np.ndarray:
         return pa.table({"block": table["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
     schema = "block long, counts binary"
-    out = np.zeros((COUNTERS // BLOCK, BLOCK), dtype=np.int64)
+    out = np.zeros((counters // BLOCK, BLOCK), dtype=np.int64)
     for row in docs.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).toLocalIterator():
         out[row.block] = np.frombuffer(row.counts, np.int64)
     return np.minimum(out.ravel(), (1 << 31) - 1).astype(np.int32)
 
 
 def _features(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: set size, a digest of the set, and the prefix in rare-first order."""
+    """Per document: set size, how frequent its rarest shingle is, a digest of the set, and the prefix."""
     frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, n))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = frequency.value
         for ids, values, bounds in _sets(batches, n):
             size = np.diff(bounds)
-            rank = often[(values % np.uint64(COUNTERS)).astype(np.int64)]
+            rank = often[(values % np.uint64(len(often))).astype(np.int64)]
             order = np.lexsort((rank, np.repeat(np.arange(len(size)), size)))
             ordered, taken = values[order], np.where(size > 0, prefix_length(size, percent), 0)
             content = [blake2b(values[i:j], digest_size=16).digest() for i, j in zip(bounds[:-1], bounds[1:])]
             prefix = [ordered[i:i + k].tobytes() for i, k in zip(bounds[:-1], taken)]
-            yield pa.record_batch([ids, pa.array(size.astype(np.int64)), pa.array(content, pa.binary()), pa.array(prefix, pa.binary())],
-                                  names=["doc_id", "size", "content", "prefix"])
+            rarest = np.append(rank[order], 0)[np.minimum(bounds[:-1], len(values))].astype(np.int64)
+            yield pa.record_batch([ids, pa.array(size.astype(np.int64)), pa.array(rarest), pa.array(content, pa.binary()),
+                                   pa.array(prefix, pa.binary())], names=["doc_id", "size", "rarest", "content", "prefix"])
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, size long, content binary, prefix binary")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, size long, rarest long, content binary, prefix binary")
 
 
 def _shared_prefixes(groups: DataFrame, buckets: int) -> DataFrame:
-    """Prefix shingles that several groups have, with each group and one leader per shingle."""
+    """Prefix shingles that several groups have: each group with the shingle's leaders, by ``turn``.
+
+    Those lead whose rarest shingle is the most frequent: the text that a family of near copies
+    was made from has no shingle of its own, and each copy is closer to it than to other copies.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prefixes = batch.column(2).to_pylist()
+            prefixes = batch.column(3).to_pylist()
             values = np.frombuffer(b"".join(prefixes), np.uint64)
             count = np.fromiter((len(x) // 8 for x in prefixes), np.int64, len(prefixes))
             bucket = ((values >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            ids, sizes = (np.repeat(batch.column(k).to_numpy(), count)[order] for k in (0, 1))
+            rows = [np.repeat(batch.column(k).to_numpy(), count)[order] for k in range(3)]
+            rows.append((np.arange(len(values)) - np.repeat(np.cumsum(count) - count, count))[order])
             found, at = np.unique(bucket[order], return_index=True)
-            packed = [zstandard.compress(values[order[i:j]].tobytes() + ids[i:j].tobytes() + sizes[i:j].tobytes(), 1)
+            packed = [zstandard.compress(b"".join([values[order[i:j]].tobytes(), *(x[i:j].tobytes() for x in rows)]), 1)
                       for i, j in zip(at, np.append(at[1:], len(order)))]
             yield pa.record_batch([pa.array(found), pa.array(packed, pa.binary())], names=["bucket", "rows"])
 
     def meet(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(zstandard.decompress(x), np.uint64).reshape(3, -1) for x in table["rows"].to_pylist()]
-        value, ids, size = np.concatenate(parts, axis=1)
-        order = np.lexsort((mix(ids.copy()), value))
+        parts = [np.frombuffer(zstandard.decompress(x), np.uint64).reshape(5, -1) for x in table["rows"].to_pylist()]
+        value, ids, size, rarest, place = np.concatenate(parts, axis=1)
+        order = np.lexsort((mix(ids.copy()), ~rarest, value))
         value, ids, size = value[order], ids[order].astype(np.int64), size[order].astype(np.int64)
         head = np.ones(len(value), dtype=bool)
         head[1:] = value[1:] != value[:-1]
         at = np.flatnonzero(head)
         count = np.diff(np.append(at, len(value)))
-        lead, many = np.repeat(at, count), np.repeat(count, count) > 1
-        return pa.table({"shingle": value[many].view(np.int64), "id": ids[many], "size": size[many],
-                         "leader": ids[lead][many], "leader_size": size[lead][many]})
+        tables = []
+        for turn in range(LEADERS):
+            kept = count > (MANY if turn else 1)
+            rows = np.arange(len(value))[np.repeat(kept, count)]
+            lead = np.repeat(at[kept] + turn, count[kept])
+            tables.append(pa.table({"shingle": value[rows].view(np.int64), "id": ids[rows], "size": size[rows], "place": place[order][rows].view(np.int64), "leader": ids[lead],
+                                    "leader_size": size[lead], "turn": np.full(len(rows), turn)}))
+        return pa.concat_tables(tables)
 
-    return (groups.select("id", "size", "prefix").mapInArrow(deal, "bucket long, rows binary").groupBy("bucket")
-            .applyInArrow(meet, "shingle long, id long, size long, leader long, leader_size long"))
+    return (groups.select("id", "size", "rarest", "prefix").mapInArrow(deal, "bucket long, rows binary").groupBy("bucket")
+            .applyInArrow(meet, "shingle long, id long, size long, place long, leader long, leader_size long, turn long"))
 
 
 def _likely(pairs: DataFrame, percent: int) -> DataFrame:
@@ -203,29 +226,44 @@ def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFr
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def _across(table: pa.Table) -> pa.Table:
-    """Pairs of a bucket that share shingles but stand in different components so far."""
-    shingle, ids, size, component = (table[x].to_numpy() for x in ("shingle", "id", "size", "component"))
+def _across(table: pa.Table, percent: int) -> pa.Table:
+    """Pairs of a bucket that share rare shingles but stand in different components so far.
+
+    Of two sets that must share ``m`` shingles, the first ``n - m + k`` of either (by size ``n``)
+    hold ``k`` common ones. So only those count, and pairs with fewer than ``k`` drop out later.
+    """
+    shingle, ids, size, component, place = (table[x].to_numpy() for x in ("shingle", "id", "size", "component", "place"))
     order = np.lexsort((component, shingle))
-    shingle, ids, size, component = shingle[order], ids[order], size[order], component[order]
+    shingle, ids, size, component, place = shingle[order], ids[order], size[order], component[order], place[order]
     new = np.ones(len(ids), dtype=bool)
     new[1:] = shingle[1:] != shingle[:-1]
     end = np.append(np.flatnonzero(new)[1:], len(ids))[np.cumsum(new) - 1]
     new[1:] |= component[1:] != component[:-1]
-    next_one = np.append(np.flatnonzero(new)[1:], len(ids))[np.cumsum(new) - 1]
-    count = end - next_one
-    left = np.repeat(np.arange(len(ids)), count)
-    right = np.arange(len(left)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(next_one, count)
-    swap = ids[left] > ids[right]
-    left, right = np.where(swap, right, left), np.where(swap, left, right)
-    order = np.lexsort((ids[right], ids[left]))
-    left, right = left[order], right[order]
-    head = np.ones(len(left), dtype=bool)
-    head[1:] = (ids[left][1:] != ids[left][:-1]) | (ids[right][1:] != ids[right][:-1])
-    at = np.flatnonzero(head)
-    left, right = left[at], right[at]
-    return pa.table({"a": ids[left], "b": ids[right], "size_a": size[left], "size_b": size[right],
-                     "shared": np.diff(np.append(at, len(order)))})
+    # Each row is paired with the rows of later components under its shingle.
+    after = np.append(np.flatnonzero(new)[1:], len(ids))[np.cumsum(new) - 1]
+    count, found = end - after, []
+    total = np.cumsum(count)
+    for low in range(0, int(total[-1]), 1 << 20):
+        first, last = np.searchsorted(total, [low, low + (1 << 20)], side="right")
+        some = slice(first if low else 0, last if low + (1 << 20) < total[-1] else len(ids))
+        left = np.repeat(np.arange(len(ids))[some], count[some])
+        right = np.arange(len(left)) - np.repeat(np.cumsum(count[some]) - count[some], count[some]) + np.repeat(after[some], count[some])
+        near = 100 * np.minimum(size[left], size[right]) >= percent * np.maximum(size[left], size[right])
+        spare = COMMON - overlap(size[left], size[right], percent)
+        near &= (place[left] < size[left] + spare) & (place[right] < size[right] + spare)
+        left, right = left[near], right[near]
+        swap = ids[left] > ids[right]
+        left, right = np.where(swap, right, left), np.where(swap, left, right)
+        order = np.lexsort((ids[right], ids[left]))
+        left, right = left[order], right[order]
+        head = np.ones(len(left), dtype=bool)
+        head[1:] = (ids[left][1:] != ids[left][:-1]) | (ids[right][1:] != ids[right][:-1])
+        at = np.flatnonzero(head)
+        left, right = left[at], right[at]
+        found.append(pa.table({"a": ids[left], "b": ids[right], "size_a": size[left], "size_b": size[right],
+                               "shared": np.diff(np.append(at, len(order)))}))
+    names = ("a", "b", "size_a", "size_b", "shared")
+    return pa.concat_tables(found) if found else pa.table({n: pa.array([], pa.int64()) for n in names})
 
 
 def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -252,8 +290,8 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: in
     # Copies of one set are one node, and sets with equal size and prefix one group.
     sets = full.groupBy("size", "content").agg(F.min(F.struct("doc_id", F.xxhash64("prefix").alias("lead"))).alias("first"))
     sets = stored(sets.select("size", "content", F.col("first.doc_id").alias("id"), F.col("first.lead").alias("lead")), "sets")
-    groups = full.groupBy("size", F.xxhash64("prefix").alias("lead")).agg(F.min(F.struct("doc_id", "prefix")).alias("first"))
-    groups = groups.select(F.col("first.doc_id").alias("id"), "size", F.col("first.prefix").alias("prefix"))
+    groups = full.groupBy("size", F.xxhash64("prefix").alias("lead")).agg(F.min(F.struct("doc_id", "rarest", "prefix")).alias("first"))
+    groups = groups.select(F.col("first.doc_id").alias("id"), "size", "first.rarest", "first.prefix")
     total = full.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0
     buckets = max(1, -(-total // (8 * BUCKET_ROWS)))
     shared = stored(_shared_prefixes(groups, buckets), "shared")
@@ -266,13 +304,16 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: in
     linked = components(links)
 
     # What no leader settled: pairs that share prefix shingles across components.
-    rows = (shared.select("shingle", F.col("id").alias("group")).join(members, "group")
+    rows = (shared.where("turn = 0").select("shingle", "place", F.col("id").alias("group")).join(members, "group")
             .join(linked, F.col("id") == F.col("node"), "left")
-            .select("shingle", "id", "size", F.coalesce("component", "id").alias("component"),
+            .select("shingle", "id", "size", "place", F.coalesce("component", "id").alias("component"),
                     F.pmod(F.xxhash64("shingle"), F.lit(buckets)).alias("bucket")))
-    across = (rows.groupBy("bucket").applyInArrow(_across, "a long, b long, size_a long, size_b long, shared long")
+    across = (rows.groupBy("bucket").applyInArrow(lambda table: _across(table, percent), "a long, b long, size_a long, size_b long, shared long")
               .groupBy("a", "b").agg(F.first("size_a").alias("size_a"), F.first("size_b").alias("size_b"), F.sum("shared").alias("shared")))
-    more = _verified(docs, stored(_likely(across, percent), "across"), shingle, percent)
+    must = F.expr(f"({percent} * (size_a + size_b) + {99 + percent}) div {100 + percent}")
+    held = [must - F.floor((percent * F.col(n) + 99) / 100) + 1 for n in ("size_a", "size_b")]
+    across = across.where(F.col("shared") >= F.least(F.lit(COMMON), *held)).select("a", "b")
+    more = _verified(docs, stored(across, "across"), shingle, percent)
     linked = components(more.unionByName(linked.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     nodes = sets.join(linked, F.col("id") == F.col("node"), "left").select(
