@@ -37,8 +37,6 @@ MARKS = 1 << 23
 BUCKET_ROWS = 400_000
 # Groups that share a shingle are first compared with one of them, with more where they are many.
 LEADERS, MANY = 8, 16
-# Shingles that a pair must share among the rarest ones of both, where there are that many.
-COMMON = 8
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -229,8 +227,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFr
 def _across(table: pa.Table, percent: int) -> pa.Table:
     """Pairs of a bucket that share rare shingles but stand in different components so far.
 
-    Of two sets that must share ``m`` shingles, the first ``n - m + k`` of either (by size ``n``)
-    hold ``k`` common ones. So only those count, and pairs with fewer than ``k`` drop out later.
+    Of two sets that must share ``m`` shingles, the rarest ``n - m + 1`` of either (``n`` is its
+    size) hold the first common one. So only pairs that share a shingle there are compared.
     """
     shingle, ids, size, component, place = (table[x].to_numpy() for x in ("shingle", "id", "size", "component", "place"))
     order = np.lexsort((component, shingle))
@@ -249,21 +247,14 @@ def _across(table: pa.Table, percent: int) -> pa.Table:
         left = np.repeat(np.arange(len(ids))[some], count[some])
         right = np.arange(len(left)) - np.repeat(np.cumsum(count[some]) - count[some], count[some]) + np.repeat(after[some], count[some])
         near = 100 * np.minimum(size[left], size[right]) >= percent * np.maximum(size[left], size[right])
-        spare = COMMON - overlap(size[left], size[right], percent)
-        near &= (place[left] < size[left] + spare) & (place[right] < size[right] + spare)
+        must = overlap(size[left], size[right], percent)
+        near &= (place[left] <= size[left] - must) & (place[right] <= size[right] - must)
         left, right = left[near], right[near]
         swap = ids[left] > ids[right]
         left, right = np.where(swap, right, left), np.where(swap, left, right)
-        order = np.lexsort((ids[right], ids[left]))
-        left, right = left[order], right[order]
-        head = np.ones(len(left), dtype=bool)
-        head[1:] = (ids[left][1:] != ids[left][:-1]) | (ids[right][1:] != ids[right][:-1])
-        at = np.flatnonzero(head)
-        left, right = left[at], right[at]
-        found.append(pa.table({"a": ids[left], "b": ids[right], "size_a": size[left], "size_b": size[right],
-                               "shared": np.diff(np.append(at, len(order)))}))
-    names = ("a", "b", "size_a", "size_b", "shared")
-    return pa.concat_tables(found) if found else pa.table({n: pa.array([], pa.int64()) for n in names})
+        pairs = np.unique(np.stack([ids[left], ids[right]]), axis=1)
+        found.append(pa.table({"a": pairs[0], "b": pairs[1]}))
+    return pa.concat_tables(found) if found else pa.table({n: pa.array([], pa.int64()) for n in ("a", "b")})
 
 
 def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -308,11 +299,7 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: in
             .join(linked, F.col("id") == F.col("node"), "left")
             .select("shingle", "id", "size", "place", F.coalesce("component", "id").alias("component"),
                     F.pmod(F.xxhash64("shingle"), F.lit(buckets)).alias("bucket")))
-    across = (rows.groupBy("bucket").applyInArrow(lambda table: _across(table, percent), "a long, b long, size_a long, size_b long, shared long")
-              .groupBy("a", "b").agg(F.first("size_a").alias("size_a"), F.first("size_b").alias("size_b"), F.sum("shared").alias("shared")))
-    must = F.expr(f"({percent} * (size_a + size_b) + {99 + percent}) div {100 + percent}")
-    held = [must - F.floor((percent * F.col(n) + 99) / 100) + 1 for n in ("size_a", "size_b")]
-    across = across.where(F.col("shared") >= F.least(F.lit(COMMON), *held)).select("a", "b")
+    across = rows.groupBy("bucket").applyInArrow(lambda table: _across(table, percent), "a long, b long").distinct()
     more = _verified(docs, stored(across, "across"), shingle, percent)
     linked = components(more.unionByName(linked.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
