@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The classifier is fitted on so many labelled texts at most, none longer than this in bytes.
-SAMPLE_TEXTS, SAMPLE_BYTES = 8_000, 30_000
+SAMPLE_TEXTS, SAMPLE_BYTES = 5_000, 20_000
 # How surprising a stem's link with toxic texts must be (twice the log-likelihood ratio).
 EVIDENCE = 24.0
 LONGEST_STEM = 12
