@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Vectors of a page, of a tree, and queries searched together.
-PAGE, TREE, QUERIES = 64, 8192, 4096
+PAGE, TREE, QUERIES = 512, 8192, 4096
 
 
 class MTree:
@@ -33,6 +33,9 @@ class MTree:
         self.leaf: list[bool] = []
         self.spread: list[np.ndarray] = []
         self.root = self._build(np.arange(len(ids)))
+        self.centres_of, self.radii_of = np.array(self.centres), np.array(self.radii)
+        self.pages = {node: self.exact[rows] for node, rows in enumerate(self.children) if self.leaf[node]}
+        self.largest = float(np.abs(self.exact).max(initial=0.0))
 
     def _build(self, rows: np.ndarray) -> int:
         points = self.exact[rows]
@@ -55,7 +58,7 @@ class MTree:
         """The ``k`` best (score, id) of all vectors but ``own`` that reach ``floor``."""
         exact = query.astype(np.float64)
         norm = float(np.sqrt(exact @ exact)) * (1 + 1e-9)
-        slack = 1e-9 * (norm + 1) * (float(np.abs(self.exact).max(initial=0.0)) + 1) * len(query)
+        slack = 1e-9 * (norm + 1) * (self.largest + 1) * len(query)
         near = float(exact @ self.centres[self.root])
         todo = [(-(near + norm * self.radii[self.root]), self.root, near)]
         best: list[tuple[int, int]] = []
@@ -65,8 +68,11 @@ class MTree:
             # What the parent's score and the distance to it allow, before any new score.
             reach = near + norm * self.spread[node] + slack
             if self.leaf[node]:
-                below = below[reach >= floor]
-                scores = self.vectors[below] @ query
+                if not (reach >= floor).any():
+                    continue
+                # Sums below 2 ** 53 are exact in floating point, which is much faster.
+                small = self.largest * float(np.abs(exact).max(initial=0.0)) * len(query) < 1 << 53
+                scores = (self.pages[node] @ exact).astype(np.int64) if small else self.vectors[below] @ query
                 for i in np.flatnonzero(scores >= floor):
                     if self.ids[below[i]] != own:
                         best.append((-int(scores[i]), int(self.ids[below[i]])))
@@ -74,11 +80,12 @@ class MTree:
                     best = sorted(best)[:k]
                     floor = max(floor, -best[-1][0])
                 continue
-            for child, most in zip(below.tolist(), reach.tolist()):
-                if most + norm * self.radii[child] >= floor:
-                    score = float(exact @ self.centres[child])
-                    if (bound := score + norm * self.radii[child]) + slack >= floor:
-                        heappush(todo, (-bound, child, score))
+            radii = norm * self.radii_of[below]
+            open_ = reach + radii >= floor
+            below, radii = below[open_], radii[open_]
+            scores = self.centres_of[below] @ exact
+            for i in np.flatnonzero(scores + radii + slack >= floor).tolist():
+                heappush(todo, (-float(scores[i] + radii[i]), int(below[i]), float(scores[i])))
         return [(-score, i) for score, i in sorted(best)[:k]]
 
 
