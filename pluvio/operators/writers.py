@@ -40,8 +40,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` whole. ``df`` must not read ``path``."""
-    writer = df.write.mode("overwrite")
+    """Replace the table at ``path`` whole, under any session setting. ``df`` must not read ``path``."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

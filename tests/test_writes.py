@@ -85,3 +85,20 @@ def test_untouched_partitions_keep_their_files(spark, scratch):
     writers.delete_insert(spark, path, table(spark, [("a", 7, "x")]), ["k"], "p")
     after = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/p=y/*.parquet")}
     assert before == after
+
+
+def test_write_table_drops_partitions_the_new_rows_lack(spark, scratch):
+    from pluvio.operators import writers
+
+    path = scratch + "/whole"
+    writers.write_table(spark.createDataFrame([(1, "a"), (2, "b")], "x int, part string"), path, ["part"])
+    writers.write_table(spark.createDataFrame([(3, "a")], "x int, part string"), path, ["part"])
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(3, "a")]
+
+
+def test_recorded_position_never_moves_backwards(spark, scratch):
+    from pluvio.operators import replication
+
+    for last in (9, 5):
+        replication.record_position(spark, scratch + "/position", spark.createDataFrame([(last,)], "_seq long"))
+    assert spark.read.parquet(scratch + "/position").first().position == 9
