@@ -25,7 +25,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.functions.time import month_start, timestamp_literal
+from pluvio.functions.time import timestamp_literal
 from pluvio.operators import layers, marts, writers
 from pluvio.operators.layers import PARTITION_COL, Lake
 from pluvio.schemas import REGION_MONTH_COLUMNS, STATION_DAY_COLUMNS, STATION_MONTH_COLUMNS
@@ -59,7 +59,7 @@ def refresh_station_days(spark: SparkSession, silver: DataFrame, lake: Lake) ->
     source = silver if mark is None else silver_from(silver, mark)
     batch = layers.with_month_partition(marts.station_daily_rain(source), "observation_date")
     if mark is None:
-        writers.write_table(batch, lake.station_day, [PARTITION_COL])
+        writers.write_table(batch, lake.station_day, PARTITION_COL)
     else:
         writers.delete_insert(spark, lake.station_day, batch, ["station_id", "observation_date"],
                               PARTITION_COL)
@@ -77,7 +77,7 @@ def refresh_station_months(spark: SparkSession, lake: Lake) -> None:
         days = days.where(F.col("observation_date") >= F.lit(mark))
     batch = _station_month_rows(days)
     if mark is None:
-        writers.write_table(batch, lake.station_month, [PARTITION_COL])
+        writers.write_table(batch, lake.station_month, PARTITION_COL)
     else:
         writers.delete_insert(spark, lake.station_month, batch, ["station_id", "month"], PARTITION_COL)
 
@@ -94,7 +94,7 @@ def refresh_region_months(spark: SparkSession, lake: Lake) -> None:
         days = days.where(F.col("observation_date") >= F.lit(mark))
     batch = _region_month_rows(days)
     if mark is None:
-        writers.write_table(batch, lake.region_month, [PARTITION_COL])
+        writers.write_table(batch, lake.region_month, PARTITION_COL)
     else:
         writers.delete_insert(spark, lake.region_month, batch, ["month"], PARTITION_COL)
 
@@ -121,31 +121,28 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, lake: Lake, batch_silve
 def recompute_touched(spark: SparkSession, silver: DataFrame, touched: DataFrame, lake: Lake) -> None:
     """Rebuild every station day in ``touched`` (station_id, observation_date) and its months.
 
-    A touched day left without rows disappears from the station-day mart.
+    A day, station month or month left without rows disappears from its mart.
     """
-    touched_days = touched.select("station_id", "observation_date").distinct()
-    months = [r[0] for r in touched_days.select(month_start("observation_date")).distinct().collect()]
+    days = layers.with_month_partition(touched.select("station_id", "observation_date").distinct(),
+                                       "observation_date")
+    days = writers.cut_lineage(days.where(F.col("observation_date").isNotNull()))
+    months = [r[0] for r in days.select(PARTITION_COL).distinct().collect()]
     if not months:
         return
-    first = min(months)
-    source = (silver_from(silver, first)
-              .where(month_start("observation_date").isin(months))
-              .join(touched_days, ["station_id", "observation_date"], "left_semi"))
+    source = (silver_from(silver, min(months))
+              .join(days, ["station_id", "observation_date"], "left_semi"))
     rebuilt = layers.with_month_partition(marts.station_daily_rain(source), "observation_date")
-    stored = writers.read_partitions(spark, lake.station_day, PARTITION_COL, months)
-    kept = stored.join(touched_days, ["station_id", "observation_date"], "left_anti")
-    days = writers.cut_lineage(kept.unionByName(rebuilt.select(*stored.columns)))
-    writers.replace_partitions(days, lake.station_day, PARTITION_COL)
-
-    days_of_months = stored_station_days(spark, lake).where(month_start("observation_date").isin(months))
-    touched_station_months = touched_days.select(
-        "station_id", month_start("observation_date").alias("month")).distinct()
-    station_months = _station_month_rows(days_of_months).join(
-        touched_station_months, ["station_id", "month"], "left_semi")
-    writers.delete_insert(spark, lake.station_month, station_months, ["station_id", "month"],
-                          PARTITION_COL)
-    writers.delete_insert(spark, lake.region_month, _region_month_rows(days_of_months), ["month"],
-                          PARTITION_COL)
+    writers.delete_insert(spark, lake.station_day, rebuilt, ["station_id", "observation_date"],
+                          PARTITION_COL, replaced=days)
+
+    stored_days = writers.read_partitions(spark, lake.station_day, PARTITION_COL, months)
+    station_months = days.select("station_id", F.col(PARTITION_COL).alias("month"), PARTITION_COL).distinct()
+    rebuilt = _station_month_rows(stored_days).join(
+        station_months.select("station_id", "month"), ["station_id", "month"], "left_semi")
+    writers.delete_insert(spark, lake.station_month, rebuilt, ["station_id", "month"], PARTITION_COL,
+                          replaced=station_months)
+    writers.delete_insert(spark, lake.region_month, _region_month_rows(stored_days), ["month"], PARTITION_COL,
+                          replaced=station_months)
 
 
 def stored_marts(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:

@@ -2,10 +2,11 @@
 
 A lake is a root folder with one sub-folder per layer, named by the layer in
 upper case, and one Parquet table per model inside it. Silver and the
-station-day mart are partitioned by month, which derives from their key, so
-incremental jobs rewrite only the months they touch. Silver is written range
-partitioned by (month, station, time): each write task then holds one month,
-producing few, well-clustered files instead of one file per task and month.
+marts are partitioned by month, which derives from their key, so
+incremental jobs rewrite only the months they touch.
+
+The outcome of a layer's checks is stored with the lake, and a gold build reads it
+first: silver that failed its checks blocks gold until it passes again.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pluvio.functions.time import month_start
 from pluvio.operators import marts, quality, writers
@@ -55,6 +57,10 @@ class Lake:
     def reports(self) -> str:
         return self.path("audit", "check_report")
 
+    @property
+    def outcomes(self) -> str:
+        return self.path("audit", "layer_outcomes")
+
 
 def with_month_partition(df: DataFrame, date_col: str) -> DataFrame:
     return df.withColumn(PARTITION_COL, month_start(date_col))
@@ -67,9 +73,7 @@ def read_layer(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
 
 def write_silver(spark: SparkSession, silver: DataFrame, lake: Lake) -> DataFrame:
     """Replace silver whole, partitioned by month, and return the stored table."""
-    staged = with_month_partition(silver, "observation_date")
-    staged = staged.repartitionByRange(PARTITION_COL, "station_id", "observation_time_utc")
-    writers.write_table(staged, lake.silver, [PARTITION_COL])
+    writers.write_table(with_month_partition(silver, "observation_date"), lake.silver, PARTITION_COL)
     return read_layer(spark, lake.silver, SILVER_COLUMNS)
 
 
@@ -78,14 +82,19 @@ def check_silver(silver: DataFrame) -> list[tuple[str, str, int]]:
 
 
 def write_gold_full(spark: SparkSession, silver: DataFrame, lake: Lake) -> dict[str, DataFrame]:
-    """Build the three marts in full, replacing each; the monthly marts read the stored days."""
+    """Build the three marts in full, replacing each; the monthly marts read the stored days.
+
+    Raises ``QualityGateError`` when the lake's silver failed its latest checks.
+    """
+    require_passed(spark, lake, "silver")
     station_day = marts.station_daily_rain(silver)
     writers.write_table(with_month_partition(station_day, "observation_date"),
-                        lake.station_day, [PARTITION_COL])
+                        lake.station_day, PARTITION_COL)
     stored_days = read_layer(spark, lake.station_day, STATION_DAY_COLUMNS)
-    writers.write_table(marts.station_monthly_precip(stored_days), lake.station_month)
+    writers.write_table(with_month_partition(marts.station_monthly_precip(stored_days), "month"),
+                        lake.station_month, PARTITION_COL)
     region_month = marts.region_monthly_rainy_days(marts.region_daily_rain(stored_days))
-    writers.write_table(region_month.coalesce(1), lake.region_month)
+    writers.write_table(with_month_partition(region_month, "month"), lake.region_month, PARTITION_COL)
     return stored_gold(spark, lake)
 
 
@@ -103,9 +112,26 @@ def check_gold(gold: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
 
 def record_report(spark: SparkSession, lake: Lake, layer: str,
                   results: list[tuple[str, str, int]]) -> DataFrame:
-    """Append check results of ``layer`` to the lake's audit table and return them."""
+    """Append check results of ``layer`` to the lake's audit table, store its outcome and return them."""
     rows = [(layer, t, n, v, v == 0) for t, n, v in results]
     df = spark.createDataFrame(
         rows, "layer string, table_name string, check_name string, violations bigint, passed boolean")
     df.coalesce(1).write.mode("append").parquet(lake.reports)
+    record_outcome(spark, lake, layer, results)
     return df
+
+
+def record_outcome(spark: SparkSession, lake: Lake, layer: str, results: list[tuple[str, str, int]]) -> None:
+    """Store how many violations the checks of ``layer`` found in all; none means that it passed."""
+    outcome = spark.createDataFrame([(layer, sum(v for _, _, v in results))], "layer string, violations bigint")
+    (outcome.withColumn("checked_at", F.current_timestamp()).coalesce(1)
+     .write.mode("append").parquet(lake.outcomes))
+
+
+def require_passed(spark: SparkSession, lake: Lake, layer: str) -> None:
+    """Raise ``QualityGateError`` when the latest stored outcome of ``layer`` is a failure."""
+    if not writers.table_exists(spark, lake.outcomes):
+        return
+    latest = (spark.read.parquet(lake.outcomes).where(F.col("layer") == layer)
+              .agg(F.max_by("violations", "checked_at")).first()[0])
+    quality.gate([(layer, "violations", latest or 0)], layer)

@@ -39,23 +39,61 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` whole, under any session setting. ``df`` must not read ``path``."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def _data_files(spark: SparkSession, path: str) -> set[str]:
+    return set(spark.read.format("binaryFile").load(path).inputFiles()) if table_exists(spark, path) else set()
+
+
+def _write_partitions(df: DataFrame, path: str, partition_col: str, mode: str) -> None:
+    """Write ``df`` by partition, large partitions over several tasks and small ones as one file.
+
+    A write without rows leaves no file and so no schema; an empty file in the null
+    partition then keeps it, so that an empty table can be read like any other.
+    """
+    spark = df.sparkSession
+    new = not table_exists(spark, path)
+    (df.hint("rebalance", partition_col).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+    if new and not _data_files(spark, path):
+        _empty_folder(df.drop(partition_col), f"{path}/{partition_col}=__HIVE_DEFAULT_PARTITION__")
+
+
+def _empty_folder(like: DataFrame, folder: str) -> None:
+    """Overwrite one partition with an empty file that has the columns of ``like``."""
+    like.limit(0).write.mode("overwrite").parquet(folder)
+
+
+def write_table(df: DataFrame, path: str, partition_col: str | None = None) -> None:
+    """Replace the table at ``path`` whole, under any session setting. ``df`` must not read ``path``.
+
+    A partitioned table keeps its old rows until the new ones are complete; partitions
+    that the new rows lack are emptied last.
+    """
+    if partition_col is None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        return
+    old = _data_files(df.sparkSession, path)
+    _write_partitions(df, path, partition_col, "overwrite")
+    if old:
+        left = old & _data_files(df.sparkSession, path)
+        for folder in {f.rsplit("/", 1)[0] for f in left}:
+            _empty_folder(df.drop(partition_col), folder)
 
 
 def read_partitions(spark: SparkSession, path: str, partition_col: str, values: list) -> DataFrame:
     """Rows of the table at ``path`` in the listed partitions; the filter prunes directories."""
-    return spark.read.parquet(path).where(F.col(partition_col).isin(values))
+    wanted = F.col(partition_col).isin([v for v in values if v is not None])
+    if None in values:
+        wanted = wanted | F.col(partition_col).isNull()
+    return spark.read.parquet(path).where(wanted)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrite only the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+def replace_partitions(df: DataFrame, path: str, partition_col: str, values: list | tuple = ()) -> None:
+    """Overwrite the partitions present in ``df`` and empty those of ``values`` that it lacks."""
+    _write_partitions(df, path, partition_col, "overwrite")
+    if values:
+        for value in set(values) - set(_distinct_values(df, partition_col)):
+            name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            _empty_folder(df.drop(partition_col), f"{path}/{partition_col}={name}")
 
 
 def _distinct_values(df: DataFrame, col: str) -> list:
@@ -74,41 +112,47 @@ def insert_if_absent(spark: SparkSession, target_path: str, batch: DataFrame, ke
     """Append rows of ``batch`` whose key is not yet in the target; the first write wins.
 
     Within the batch the first row of a key in ``order`` wins; a key already
-    stored keeps its stored row. The anti join reads only the keys of the target
-    partitions the batch touches. ``columns`` are the stored columns (default:
-    all of the batch); ``extra`` columns are returned but not stored. Returns
-    the rows actually added (checkpointed). A replay adds nothing.
+    stored keeps its stored row. Nulls in a key count as equal. The anti join
+    reads only the keys of the target partitions the batch touches. ``columns``
+    are the stored columns (default: all of the batch); ``extra`` columns are
+    returned but not stored. Returns the rows actually added (checkpointed). A
+    replay adds nothing.
     """
     winners = first_per_key(batch, keys, order)
     if columns is not None:
         winners = winners.select(*columns, *extra, partition_col)
     if table_exists(spark, target_path):
-        touched = _distinct_values(winners, partition_col)
-        stored_keys = read_partitions(spark, target_path, partition_col, touched).select(*keys)
-        winners = winners.join(stored_keys, keys, "left_anti")
+        touched = _distinct_values(batch, partition_col)
+        stored = read_partitions(spark, target_path, partition_col, touched).select(
+            *[F.col(k).alias(f"_stored_{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys]
+        winners = winners.join(stored, same, "left_anti")
     added = cut_lineage(winners)
-    added.drop(*extra).write.mode("append").partitionBy(partition_col).parquet(target_path)
+    _write_partitions(added.drop(*extra), target_path, partition_col, "append")
     return added
 
 
 def delete_insert(spark: SparkSession, target_path: str, batch: DataFrame, keys: list[str],
-                  partition_col: str) -> None:
+                  partition_col: str, replaced: DataFrame | None = None) -> None:
     """Delete stored rows whose key occurs in ``batch``, then insert the whole batch.
 
-    The batch is not deduplicated, so a key may end with several rows. The first
-    run creates the table. Only partitions the batch touches are rewritten, and
+    The batch is not deduplicated, so a key may end with several rows. ``replaced``
+    (keys and partition column) names the keys to delete where they are more than
+    those of the batch: keys that no longer have rows disappear. The first run
+    creates the table. Only partitions that are touched are rewritten, and
     replaying the same batch gives the same table.
     """
     if not table_exists(spark, target_path):
-        write_table(batch, target_path, [partition_col])
+        write_table(batch, target_path, partition_col)
         return
-    touched = _distinct_values(batch, partition_col)
+    replaced = batch if replaced is None else replaced
+    touched = _distinct_values(replaced, partition_col)
     if not touched:
         return
     stored = read_partitions(spark, target_path, partition_col, touched)
-    kept = stored.join(batch.select(*keys).distinct(), keys, "left_anti")
+    kept = stored.join(replaced.select(*keys).distinct(), keys, "left_anti")
     merged = cut_lineage(kept.unionByName(batch.select(*stored.columns)))
-    replace_partitions(merged, target_path, partition_col)
+    replace_partitions(merged, target_path, partition_col, touched)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -83,7 +83,7 @@ def delete_insert_merge(spark: SparkSession, root: str, lake_root: str | None =
     silver1, silver2, _ = _silver_batches(spark, root, cutoff)
     target = layers.with_month_partition(marts.station_daily_rain(silver1), "observation_date")
     batch = layers.with_month_partition(marts.station_daily_rain(silver2), "observation_date")
-    writers.write_table(target, lake.station_day, [PARTITION_COL])
+    writers.write_table(target, lake.station_day, PARTITION_COL)
     stored_batch = writers.cut_lineage(batch)
     for _ in range(2):
         writers.delete_insert(spark, lake.station_day, stored_batch,
@@ -141,7 +141,7 @@ def landing_month() -> Column:
 def seed_landing(spark: SparkSession, obs: DataFrame, path: str) -> None:
     """Store landing rows at ``path`` partitioned by month of observation time."""
     writers.write_table(obs.select(*OBSERVATION_COLUMNS).withColumn(PARTITION_COL, landing_month()),
-                        path, [PARTITION_COL])
+                        path, PARTITION_COL)
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:

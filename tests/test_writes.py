@@ -19,7 +19,7 @@ def values(df):
 
 def test_insert_if_absent_first_write_wins(spark, scratch):
     path = f"{scratch}/t"
-    writers.write_table(table(spark, [("a", 1, "x")]), path, ["p"])
+    writers.write_table(table(spark, [("a", 1, "x")]), path, "p")
     batch = table(spark, [("a", 9, "x"), ("b", 2, "x"), ("b", 3, "x")]).withColumn("pos", F.col("v"))
     for _ in range(2):
         writers.insert_if_absent(spark, path, batch, ["k"], ["pos"], "p", columns=["k", "v"])
@@ -64,21 +64,21 @@ def test_replay_of_changes_is_harmless(spark):
 
 def test_delete_insert_keeps_other_keys_and_duplicates(spark, scratch):
     path = f"{scratch}/gold"
-    writers.write_table(table(spark, [("a", 1, "x"), ("b", 2, "x")]), path, ["p"])
+    writers.write_table(table(spark, [("a", 1, "x"), ("b", 2, "x")]), path, "p")
     batch = table(spark, [("b", 5, "x"), ("c", 6, "x")])
     for _ in range(2):
         writers.delete_insert(spark, path, batch, ["k"], "p")
     assert values(spark.read.parquet(path)) == [("a", 1), ("b", 5), ("c", 6)]
 
     path2 = f"{scratch}/gold2"
-    writers.write_table(table(spark, [("a", 1, "x")]), path2, ["p"])
+    writers.write_table(table(spark, [("a", 1, "x")]), path2, "p")
     writers.delete_insert(spark, path2, table(spark, [("a", 2, "x"), ("a", 3, "x")]), ["k"], "p")
     assert values(spark.read.parquet(path2)) == [("a", 2), ("a", 3)]
 
 
 def test_untouched_partitions_keep_their_files(spark, scratch):
     path = f"{scratch}/parts"
-    writers.write_table(table(spark, [("a", 1, "x"), ("b", 2, "y")]), path, ["p"])
+    writers.write_table(table(spark, [("a", 1, "x"), ("b", 2, "y")]), path, "p")
     import glob
     import os
     before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/p=y/*.parquet")}
@@ -91,8 +91,8 @@ def test_write_table_drops_partitions_the_new_rows_lack(spark, scratch):
     from pluvio.operators import writers
 
     path = scratch + "/whole"
-    writers.write_table(spark.createDataFrame([(1, "a"), (2, "b")], "x int, part string"), path, ["part"])
-    writers.write_table(spark.createDataFrame([(3, "a")], "x int, part string"), path, ["part"])
+    writers.write_table(spark.createDataFrame([(1, "a"), (2, "b")], "x int, part string"), path, "part")
+    writers.write_table(spark.createDataFrame([(3, "a")], "x int, part string"), path, "part")
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(3, "a")]
 
 
