@@ -26,13 +26,27 @@ def drop_untimed(df: DataFrame, time_col: str = "observation_time") -> DataFrame
     return df.where(F.col(time_col).isNotNull())
 
 
+def with_listed_coordinates(bronze: DataFrame, stations: DataFrame) -> DataFrame:
+    """``bronze`` with each missing longitude or latitude taken from its station's listing."""
+    listed = stations.groupBy("station_id").agg(F.min("longitude").alias("_longitude"),
+                                                F.min("latitude").alias("_latitude"))
+    filled = bronze.join(listed, "station_id", "left").withColumns({
+        c: F.coalesce(F.col(c), F.col(f"_{c}")) for c in ("longitude", "latitude")})
+    return filled.select(*bronze.columns)
+
+
 def silver_observations(bronze: DataFrame, is_raining: Column | None = None) -> DataFrame:
-    """Clean bronze rows into the 19 silver columns.
+    """Clean the bronze rows that have an observation time into the 19 silver columns."""
+    return silver_rows(drop_untimed(bronze), is_raining)
+
+
+def silver_rows(bronze: DataFrame, is_raining: Column | None = None) -> DataFrame:
+    """One silver row per bronze row.
 
     ``is_raining`` may replace the default rain flag.
     """
     flag = rain_flag() if is_raining is None else is_raining
-    return (drop_untimed(bronze)
+    return (bronze
             .select(
                 "station_id", "station_name",
                 F.col("observation_time").alias("observation_time_utc"),

@@ -28,20 +28,6 @@ POLL_COLUMNS = ["poll_id", "poll_station_id", "polled_at", "status_code"]
 FIRST_VERSION_ORDER = ["polled_at", "poll_id", "feature_index"]
 
 
-def spread(polls: DataFrame) -> DataFrame:
-    """Spread documents over all cores when the input arrives in fewer partitions.
-
-    A few large files of heavy JSON bodies would otherwise be decoded by a
-    handful of tasks; at scale the input already has many partitions and this
-    adds nothing.
-    """
-    spark = polls.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if polls.isStreaming or polls.rdd.getNumPartitions() >= cores:
-        return polls
-    return polls.repartition(cores, "poll_id")
-
-
 def documents(polls: DataFrame) -> DataFrame:
     """Polls with their parsed ``features`` array (null when the body is null or lacks one)."""
     return polls.select(
@@ -50,17 +36,24 @@ def documents(polls: DataFrame) -> DataFrame:
         features_of("body").alias("features"))
 
 
-def feature_texts(docs: DataFrame) -> DataFrame:
-    """One row per element of each document's features array, with its 0-based position."""
-    exploded = docs.select(*POLL_COLUMNS,
-                           F.posexplode_outer("features").alias("feature_index", "feature"))
-    return exploded.where(F.col("feature_index").isNotNull())
+def decoded_documents(polls: DataFrame) -> DataFrame:
+    """Every feature decoded, with poll columns and its reject reason (null when valid).
+
+    A document without features keeps one row without a ``feature_index``, rejected
+    as ``no_body`` or ``no_features`` unless its features array is merely empty.
+    """
+    docs = documents(polls)
+    fault = F.when(F.col("no_body"), F.lit("no_body")).when(F.col("features").isNull(), F.lit("no_features"))
+    rows = docs.select(*POLL_COLUMNS, fault.alias("fault"),
+                       F.posexplode_outer("features").alias("feature_index", "feature"))
+    decoded = decode_features(rows, "feature", keep=[*POLL_COLUMNS, "fault", "feature_index"])
+    reason = F.when(F.col("feature_index").isNull(), F.col("fault")).otherwise(F.col("reject_reason"))
+    return decoded.withColumn("reject_reason", reason).drop("fault")
 
 
 def decoded_features(polls: DataFrame) -> DataFrame:
-    """Every feature decoded, with poll columns and its reject reason (null when valid)."""
-    return decode_features(feature_texts(documents(spread(polls))), "feature",
-                           keep=POLL_COLUMNS + ["feature_index"])
+    """The rows of ``decoded_documents`` that are features."""
+    return decoded_documents(polls).where(F.col("feature_index").isNotNull())
 
 
 def flatten_features(polls: DataFrame) -> DataFrame:
@@ -70,24 +63,17 @@ def flatten_features(polls: DataFrame) -> DataFrame:
                           *[c for c in OBSERVATION_COLUMNS if c != "ingested_at"])
 
 
-def document_rejects(polls: DataFrame) -> DataFrame:
-    """Unusable documents: null body or no features array."""
-    docs = documents(polls)
-    reason = F.when(F.col("no_body"), F.lit("no_body")).when(F.col("features").isNull(),
-                                                              F.lit("no_features"))
-    return (docs.select("poll_id", F.lit(None).cast("int").alias("feature_index"),
-                        F.col("poll_station_id").alias("station_id"), reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+def rejects(decoded: DataFrame) -> DataFrame:
+    """The rejected rows of ``decoded_documents`` with their first failing reason."""
+    return (decoded.where(F.col("reject_reason").isNotNull())
+            .select("poll_id", F.col("feature_index").cast("int").alias("feature_index"),
+                    F.col("poll_station_id").alias("station_id"), F.col("reject_reason").alias("reason"),
+                    month_start(utc_date("polled_at")).alias(PARTITION_COL)))
 
 
-def quarantine(polls: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+def quarantine(polls: DataFrame) -> DataFrame:
     """Every unusable document and every rejected feature with its first failing reason."""
-    decoded = decoded if decoded is not None else decoded_features(polls)
-    features = (decoded.where(F.col("reject_reason").isNotNull())
-                .select("poll_id", F.col("feature_index").cast("int").alias("feature_index"),
-                        F.col("poll_station_id").alias("station_id"),
-                        F.col("reject_reason").alias("reason")))
-    return document_rejects(polls).unionByName(features)
+    return rejects(decoded_documents(polls)).drop(PARTITION_COL)
 
 
 def valid_features(decoded: DataFrame, strict: bool = False) -> DataFrame:
@@ -124,13 +110,16 @@ def load_features(spark: SparkSession, polls: DataFrame, landing_path: str,
                   strict: bool = False) -> IngestResult:
     """Add the first version of every new observation in ``polls`` to the landing table.
 
-    Rejected features and unusable documents are appended to ``quarantine_path``
-    with their reason. Replaying the same documents adds nothing.
+    Rejected features and unusable documents are added to ``quarantine_path`` with
+    their reason, once per document and position. Replaying the same documents adds
+    nothing to either table.
     """
     load_time = F.current_timestamp() if load_time is None else load_time
-    decoded = writers.cut_lineage(decoded_features(polls))
+    everything = writers.cut_lineage(decoded_documents(polls))
     if quarantine_path:
-        quarantine(polls, decoded).write.mode("append").parquet(quarantine_path)
+        writers.insert_if_absent(spark, quarantine_path, rejects(everything), ["poll_id", "feature_index"],
+                                 ["reason"], PARTITION_COL)
+    decoded = everything.where(F.col("feature_index").isNotNull())
     rows = landing_rows(valid_features(decoded, strict), load_time)
     added = writers.insert_if_absent(
         spark, landing_path, rows, KEY, FIRST_VERSION_ORDER, PARTITION_COL,

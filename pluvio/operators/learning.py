@@ -23,8 +23,6 @@ from pluvio.operators.sequences import with_neighbour
 # The first observation time of the held-out period.
 DEFAULT_SPLIT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 HORIZON_HOURS = 3
-# Centroid movement below which the assignment is stable (float noise of the means).
-CONVERGED = 1e-12
 
 NUMERIC_FEATURES = ["temperature_c", "dewpoint_c", "relative_humidity", "wind_direction_deg",
                     "wind_speed_kmh", "wind_gust_kmh", "barometric_pressure_pa", "visibility_m",
@@ -56,7 +54,7 @@ def _features(df: DataFrame) -> tuple[DataFrame, list[str]]:
     for w in DESCRIPTION_WORDS:
         cols.append(text.contains(w).cast("double").alias(f"f_word_{w}"))
         names.append(f"f_word_{w}")
-    hour = F.hour(F.col("observation_time_utc")) + F.minute(F.col("observation_time_utc")) / 60.0
+    hour = F.pmod(F.unix_seconds("observation_time_utc"), F.lit(86400)) / 3600.0
     month = F.month("observation_date")
     cols += [F.col("is_raining").cast("double").alias("f_is_raining"),
              F.sin(hour * (2 * 3.141592653589793 / 24)).alias("f_hour_sin"),
@@ -105,11 +103,14 @@ def _sq_distance(profile: Column, centre: list[float]) -> Column:
     return out
 
 
+def _nearest(centres: list[list[float]]) -> Column:
+    """Squared distance and index of the nearest centre; the first of equally near ones."""
+    return F.array_min(F.array(*[F.struct(_sq_distance(F.col("profile"), c).alias("d"), F.lit(i).alias("cluster"))
+                                 for i, c in enumerate(centres)]))
+
+
 def _assign(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
-    dists = F.array(*[F.struct(_sq_distance(F.col("profile"), c).alias("d"), F.lit(i).alias("cluster"))
-                      for i, c in enumerate(centres)])
-    best = F.array_min(dists)
-    return profiles.withColumn("_best", best).select(
+    return profiles.withColumn("_best", _nearest(centres)).select(
         "station_id", "profile", F.col("_best.cluster").alias("cluster"), F.col("_best.d").alias("_sq"))
 
 
@@ -119,8 +120,8 @@ def _means(assigned: DataFrame, dims: int) -> dict[int, list[float]]:
     return {r["cluster"]: [float(r[f"c{i}"]) for i in range(dims)] for r in rows}
 
 
-def kmeans_clusters(profiles: DataFrame, k: int = 4, max_iter: int = 100) -> DataFrame:
-    """Lloyd's k-means to a stable assignment; ``(station_id, cluster, distance)``.
+def kmeans_clusters(profiles: DataFrame, k: int = 4) -> DataFrame:
+    """Lloyd's k-means until no station changes cluster; ``(station_id, cluster, distance)``.
 
     Seeds are chosen farthest-first from the largest profile, so runs are
     deterministic. An emptied cluster is reseeded with the point farthest from
@@ -138,7 +139,8 @@ def kmeans_clusters(profiles: DataFrame, k: int = 4, max_iter: int = 100) -> Dat
         if far is None:
             break
         centres.append(list(far["profile"]))
-    for _ in range(max_iter):
+    changed = True
+    while changed:
         assigned = _assign(profiles, centres)
         means = _means(assigned, dims)
         empty = [i for i in range(len(centres)) if i not in means]
@@ -148,10 +150,8 @@ def kmeans_clusters(profiles: DataFrame, k: int = 4, max_iter: int = 100) -> Dat
             for i in empty[1:]:
                 means[i] = centres[i]
         new = [means[i] for i in range(len(centres))]
-        moved = max(abs(a - b) for c_new, c_old in zip(new, centres) for a, b in zip(c_new, c_old))
+        changed = not profiles.where(_nearest(new)["cluster"] != _nearest(centres)["cluster"]).isEmpty()
         centres = new
-        if moved <= CONVERGED and not empty:
-            break
     assigned = _assign(profiles, centres)
     return assigned.select("station_id", F.col("cluster").cast("int").alias("cluster"),
                            F.sqrt("_sq").alias("distance"))

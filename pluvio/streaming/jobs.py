@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.time import MICROS_PER_HOUR, month_start, utc_date
 from pluvio.operators import clean, feed, incremental, layers, quality, replication, writers
+from pluvio.operators.layers import PARTITION_COL
 from pluvio.operators.sequences import with_neighbour, with_running_max_before
 from pluvio.schemas import SILVER_COLUMNS
 from pluvio.streaming import sinks
@@ -51,45 +52,65 @@ def refresh_marts(spark: SparkSession, changes: DataFrame, lake: layers.Lake, re
                   checkpoint: str) -> None:
     """Carry streamed changes through bronze and silver into the marts.
 
-    Per micro-batch: apply the changes to the replica, rewrite the silver months
-    they touch from bronze, check silver, and only when the checks pass rebuild
-    the touched station days, station months and months from stored silver.
+    The first micro-batch builds silver from all of bronze; later ones rewrite the
+    months that their changes touch. Silver is then checked. Gold is built in full
+    the first time that the checks pass; afterwards the station days touched since
+    gold was last refreshed are rebuilt with their months. Touched days are stored per
+    micro-batch, so changes that arrive while the checks fail reach gold later.
     Every check result is appended to the lake's report with the batch id.
     """
+    touched_path = lake.path("silver", "touched_days")
+    refreshed_path = lake.path("gold", "refreshed_batches")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         stored = writers.cut_lineage(batch)
         replication.store_replica(spark, replica_path, stored)
-        touched = stored.select("station_id", utc_date("observation_time").alias("observation_date")).distinct()
-        months = [r[0] for r in touched.select(month_start("observation_date")).distinct().collect()]
-        if not months:
-            return
-        bronze = replication.live(replication.read_replica(spark, replica_path)
-                                  .where(F.col(replication.PARTITION_COL).isin(months)))
-        silver_rows = layers.with_month_partition(clean.silver_observations(bronze), "observation_date")
-        if writers.table_exists(spark, lake.silver):
-            writers.replace_partitions(writers.cut_lineage(silver_rows), lake.silver, layers.PARTITION_COL)
-        else:
-            writers.write_table(silver_rows, lake.silver, [layers.PARTITION_COL])
+        touched = (clean.drop_untimed(stored)
+                   .select("station_id", utc_date("observation_time").alias("observation_date")).distinct())
+        writers.replace_partitions(touched.withColumn("batch_id", F.lit(batch_id)), touched_path, "batch_id")
+        _refresh_silver(spark, lake, replica_path, touched)
+
         silver = layers.read_layer(spark, lake.silver, SILVER_COLUMNS)
         results = layers.check_silver(silver)
         _record(spark, lake, batch_id, "silver", results)
         if any(v for _, _, v in results):
             return
-        if writers.table_exists(spark, lake.station_day):
-            incremental.recompute_touched(spark, silver, touched, lake)
+        refreshed = (spark.read.parquet(refreshed_path).agg(F.max("batch_id")).first()[0]
+                     if writers.table_exists(spark, refreshed_path) else None)
+        if refreshed is None:
+            layers.write_gold_full(spark, silver, lake)
         else:
-            incremental.refresh_gold(spark, silver, lake)
+            # A replayed micro-batch is rebuilt again.
+            pending = spark.read.parquet(touched_path).where(
+                F.col("batch_id") > F.lit(min(refreshed, batch_id - 1)))
+            incremental.recompute_touched(spark, silver, pending, lake)
+        (spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1)
+         .write.mode("append").parquet(refreshed_path))
         _record(spark, lake, batch_id, "gold",
                 quality.evaluate_checks(incremental.stored_marts(spark, lake), quality.GOLD_CHECKS))
 
     sinks.run_to_end(changes, handle, checkpoint)
 
 
+def _refresh_silver(spark: SparkSession, lake: layers.Lake, replica_path: str, touched: DataFrame) -> None:
+    """Build silver from the replica, or only the months of the ``touched`` days where it exists."""
+    if not writers.table_exists(spark, lake.silver):
+        bronze = replication.live(replication.read_replica(spark, replica_path))
+        layers.write_silver(spark, clean.silver_observations(bronze), lake)
+        return
+    months = [r[0] for r in touched.select(month_start("observation_date")).distinct().collect()]
+    if months:
+        bronze = replication.live(writers.read_partitions(spark, replica_path, replication.PARTITION_COL, months))
+        rows = layers.with_month_partition(clean.silver_observations(bronze), "observation_date")
+        writers.replace_partitions(writers.cut_lineage(rows), lake.silver, layers.PARTITION_COL, months)
+
+
 def _record(spark: SparkSession, lake: layers.Lake, batch_id: int, layer: str, results) -> None:
     rows = [(batch_id, layer, t, n, v, v == 0) for t, n, v in results]
     (spark.createDataFrame(rows, "batch_id bigint, layer string, table_name string, check_name string, "
                                  "violations bigint, passed boolean")
      .coalesce(1).write.mode("append").parquet(lake.reports))
+    layers.record_outcome(spark, lake, layer, results)
 
 
 def hourly_rain(spark: SparkSession, observations: DataFrame, sink_path: str, checkpoint: str,
@@ -102,11 +123,10 @@ def hourly_rain(spark: SparkSession, observations: DataFrame, sink_path: str, ch
     a row the rule keeps; it only lets Spark forget finished hours.
     """
     silver = clean.silver_observations(observations.where(F.col("ingested_at").isNotNull()))
-    hour = F.window("observation_time_utc", "1 hour")
     limit = F.expr(f"INTERVAL {lateness_hours} HOURS")
-    kept = (silver.withColumn("hour", hour)
-            .where(F.col("ingested_at") <= F.col("hour.end") + limit)
-            .withWatermark("observation_time_utc", f"{lateness_hours + 2} hours"))
+    kept = (silver.withWatermark("observation_time_utc", f"{lateness_hours + 2} hours")
+            .withColumn("hour", F.window("observation_time_utc", "1 hour"))
+            .where(F.col("ingested_at") <= F.col("hour.end") + limit))
     counts = (kept.groupBy("station_id", "hour")
               .agg(F.count(F.lit(1)).alias("observations"),
                    F.count_if("is_raining").alias("raining_rows"),
@@ -129,7 +149,8 @@ def latest_conditions(spark: SparkSession, observations: DataFrame, sink_path: s
     """Keep each station's newest observation; a late row never replaces a newer one.
 
     The state holds one row per station, so it stays small however long the
-    stream runs.
+    stream runs. Each micro-batch adds the stations that it changed to the table at
+    ``sink_path`` and rewrites nothing; ``current_conditions`` reads the newest.
     """
     silver = clean.silver_observations(observations).withColumnRenamed(
         "observation_time_utc", "observation_time")
@@ -138,11 +159,17 @@ def latest_conditions(spark: SparkSession, observations: DataFrame, sink_path: s
               .select("station_id", *[F.col(f"r.{c}").alias(c) for c in LATEST_COLUMNS]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_unpartitioned(spark, sink_path, batch, ["station_id"])
+        writers.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), sink_path, "batch_id")
 
     sinks.run_to_end(latest, handle, checkpoint, output_mode="update")
 
 
+def current_conditions(spark: SparkSession, sink_path: str) -> DataFrame:
+    """Each station's newest observation in the table that ``latest_conditions`` keeps."""
+    newest = F.max_by(F.struct(*LATEST_COLUMNS), F.struct("observation_time", "batch_id")).alias("r")
+    return spark.read.parquet(sink_path).groupBy("station_id").agg(newest).select("station_id", "r.*")
+
+
 def feed_health(spark: SparkSession, documents: DataFrame, sink_path: str, checkpoint: str) -> None:
     """Per station and UTC poll day: documents, failed documents, features and rejected features."""
     docs = feed.documents(documents)
@@ -168,9 +195,6 @@ def feed_health(spark: SparkSession, documents: DataFrame, sink_path: str, check
     sinks.run_to_end(health, handle, checkpoint, output_mode="update")
 
 
-EPISODE_BUCKETS = 64
-
-
 def _sessions(rows: DataFrame, gap_micros: int) -> DataFrame:
     """Episodes of time-ordered rows per station: a gap over ``gap_micros`` starts a new one."""
     seq = with_neighbour(rows, "station_id", "observation_time", [])
@@ -194,9 +218,9 @@ def rain_episodes(spark: SparkSession, observations: DataFrame, rows_path: str,
     Rows without a load time or loaded more than ``max_delay_hours`` after they
     were observed are left out. New raining rows are stored once; then, per
     station, the time range they span is widened to every stored episode within
-    the gap of it, and only that range is re-formed from the stored rows. The
-    episode table is partitioned by a hash bucket of the station, so only the
-    buckets of the batch's stations are rewritten and none is ever emptied.
+    the gap of it, and only that range is re-formed from the stored rows. Both
+    tables are partitioned by month, so a micro-batch reads and rewrites only the
+    months near its rows.
     """
     gap = gap_hours * MICROS_PER_HOUR
     kept = (clean.silver_observations(observations)
@@ -209,43 +233,46 @@ def rain_episodes(spark: SparkSession, observations: DataFrame, rows_path: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = writers.cut_lineage(batch)
-        rows = batch.withColumn(replication.PARTITION_COL, month_start(utc_date("observation_time")))
+        rows = batch.withColumn(PARTITION_COL, month_start(utc_date("observation_time")))
         writers.insert_if_absent(spark, rows_path, rows, ["station_id", "observation_time"],
-                                 ["observation_time"], replication.PARTITION_COL)
+                                 ["observation_time"], PARTITION_COL)
         span = (batch.groupBy("station_id")
-                .agg(F.unix_micros(F.min("observation_time")).alias("lo"),
-                     F.unix_micros(F.max("observation_time")).alias("hi")))
+                .agg(F.min("observation_time").alias("lo"), F.max("observation_time").alias("hi")))
+        formed = ["station_id", "episode_start", PARTITION_COL]
+        replaced = None
         if writers.table_exists(spark, episodes_path):
-            stored = spark.read.parquet(episodes_path)
-            hit = (stored.join(span, "station_id")
-                   .where((F.unix_micros("episode_end") >= F.col("lo") - gap)
-                          & (F.unix_micros("episode_start") <= F.col("hi") + gap)))
-            span = (span.unionByName(hit.select("station_id",
-                                                F.unix_micros("episode_start").alias("lo"),
-                                                F.unix_micros("episode_end").alias("hi")))
+            near = F.expr(f"INTERVAL {gap_hours} HOURS")
+            hit = (_within(spark.read.parquet(episodes_path), span, "episode_start", "episode_end", gap)
+                   .join(span, "station_id")
+                   .where((F.col("episode_end") >= F.col("lo") - near)
+                          & (F.col("episode_start") <= F.col("hi") + near)))
+            hit = writers.cut_lineage(hit.select(*formed, "episode_end"))
+            span = (span.unionByName(hit.select("station_id", F.col("episode_start").alias("lo"),
+                                                F.col("episode_end").alias("hi")))
                     .groupBy("station_id").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
+            replaced = hit.select(*formed)
         span = writers.cut_lineage(span)
-        bounds = span.agg(F.min("lo"), F.max("hi")).first()
-        if bounds[0] is None:
-            return
-        stored_rows = spark.read.parquet(rows_path).where(
-            (F.unix_micros("observation_time") >= F.lit(bounds[0]))
-            & (F.unix_micros("observation_time") <= F.lit(bounds[1])))
-        in_range = (stored_rows.join(span, "station_id")
-                    .where(F.unix_micros("observation_time").between(F.col("lo"), F.col("hi")))
+        in_range = (_within(spark.read.parquet(rows_path), span, "observation_time", "observation_time", 0)
+                    .join(span, "station_id")
+                    .where(F.col("observation_time").between(F.col("lo"), F.col("hi")))
                     .select("station_id", "observation_time", "precipitation_last_3h_mm"))
-        fresh = _sessions(in_range, gap).withColumn(
-            "bucket", F.pmod(F.xxhash64("station_id"), F.lit(EPISODE_BUCKETS)))
-        if not writers.table_exists(spark, episodes_path):
-            writers.write_table(fresh, episodes_path, ["bucket"])
-            return
-        buckets = [r[0] for r in fresh.select("bucket").distinct().collect()]
-        current = writers.read_partitions(spark, episodes_path, "bucket", buckets)
-        cond = ((current["station_id"] == span["station_id"])
-                & (F.unix_micros(current["episode_start"]) >= span["lo"])
-                & (F.unix_micros(current["episode_end"]) <= span["hi"]))
-        kept_eps = current.join(span, cond, "left_anti")
-        merged = writers.cut_lineage(kept_eps.unionByName(fresh.select(*current.columns)))
-        writers.replace_partitions(merged, episodes_path, "bucket")
+        fresh = writers.cut_lineage(_sessions(in_range, gap).withColumn(
+            PARTITION_COL, month_start(utc_date("episode_start"))))
+        if replaced is not None:
+            replaced = replaced.unionByName(fresh.select(*formed))
+        writers.delete_insert(spark, episodes_path, fresh, ["station_id", "episode_start"], PARTITION_COL,
+                              replaced=replaced)
 
     sinks.run_to_end(kept, handle, checkpoint)
+
+
+def _within(rows: DataFrame, span: DataFrame, start: str, end: str, gap_micros: int) -> DataFrame:
+    """``rows`` that may touch any station's ``span``: bounds that prune months and Parquet row groups."""
+    lo, hi = span.agg(F.unix_micros(F.min("lo")), F.unix_micros(F.max("hi"))).first()
+    if lo is None:
+        return rows.limit(0)
+    last = F.timestamp_micros(F.lit(hi + gap_micros))
+    first = F.timestamp_micros(F.lit(lo - gap_micros))
+    found = rows.where((F.col(end) >= first) & (F.col(start) <= last)
+                       & (F.col(PARTITION_COL) <= month_start(utc_date(last))))
+    return found.where(F.col(PARTITION_COL) >= month_start(utc_date(first))) if start == end else found

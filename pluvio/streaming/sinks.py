@@ -58,16 +58,6 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
     writers.delete_insert(spark, path, staged, keys, PARTITION_COL)
 
 
-def upsert_unpartitioned(spark: SparkSession, path: str, updates: DataFrame, keys: list[str]) -> None:
-    """Keyed replacement for a small table without a time key (one row per key)."""
-    if not writers.table_exists(spark, path):
-        writers.write_table(updates, path)
-        return
-    stored = spark.read.parquet(path)
-    merged = stored.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    writers.write_table(writers.cut_lineage(merged), path)
-
-
 def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """A sink table with its own columns, without the partition column."""
     return spark.read.parquet(path).select(*columns)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pluvio.schemas import OBSERVATION_SCHEMA
+from pyspark.sql import functions as F
+
+from pluvio.operators import incremental, layers, replication
+from pluvio.schemas import CHANGE_COLUMNS, OBSERVATION_SCHEMA
 from pluvio.streaming import jobs, sinks
 
 
@@ -35,7 +38,7 @@ def test_latest_conditions_ignore_late_rows_and_survive_restart(spark, scratch):
                                  ("B", T0 + dt.timedelta(hours=1), 0.0, "Clear", T0)]), src, 1)
     jobs.latest_conditions(spark, stream(spark, src), sink, ck)
     got = {r.station_id: (r.observation_time, r.is_raining)
-           for r in sinks.read_table(spark, sink, ["station_id", "observation_time", "is_raining"]).collect()}
+           for r in jobs.current_conditions(spark, sink).collect()}
     assert got == {"A": (T0, False), "B": (T0 + dt.timedelta(hours=1), False)}
 
 
@@ -51,3 +54,81 @@ def test_hourly_rain_leaves_out_rows_loaded_too_late(spark, scratch):
     rows = sinks.read_table(spark, sink, ["station_id", "window_start", "observations", "raining_rows",
                                           "max_precip_mm"]).collect()
     assert [tuple(r) for r in rows] == [("A", T0, 3, 2, 2.0)]
+
+
+def test_streams_accept_a_first_batch_without_kept_rows(spark, scratch):
+    h = dt.timedelta(hours=1)
+    land(spark, obs_rows(spark, [("A", T0, 0.0, "Clear", T0 + 60 * h)]), f"{scratch}/src", 0)
+    for _ in range(2):
+        source = stream(spark, f"{scratch}/src")
+        jobs.hourly_rain(spark, source, f"{scratch}/hourly", f"{scratch}/ck-h")
+        jobs.rain_episodes(spark, source, f"{scratch}/rows", f"{scratch}/episodes", f"{scratch}/ck-e")
+        land(spark, obs_rows(spark, [("A", T0 + h, 2.0, "Rain", T0 + h)]), f"{scratch}/src", 1)
+    assert sinks.read_table(spark, f"{scratch}/hourly", ["observations"]).count() == 1
+    assert sinks.read_table(spark, f"{scratch}/episodes", ["raining_rows"]).first().raining_rows == 1
+
+
+def test_a_late_row_joins_two_episodes_of_different_months(spark, scratch):
+    h, night = dt.timedelta(hours=1), dt.datetime(2024, 3, 31, 22)
+    run = lambda: jobs.rain_episodes(spark, stream(spark, f"{scratch}/src"), f"{scratch}/rows",
+                                     f"{scratch}/episodes", f"{scratch}/ck")
+    land(spark, obs_rows(spark, [("A", night, 1.0, "Rain", night), ("A", night + 5 * h, 1.0, "Rain", night + 5 * h)]),
+         f"{scratch}/src", 0)
+    run()
+    assert spark.read.parquet(f"{scratch}/episodes").count() == 2
+    land(spark, obs_rows(spark, [("A", night + 3 * h, 1.0, "Rain", night + 6 * h)]), f"{scratch}/src", 1)
+    run()
+    got = spark.read.parquet(f"{scratch}/episodes").select("episode_start", "episode_end", "raining_rows").collect()
+    assert [tuple(r) for r in got] == [(night, night + 5 * h, 3)]
+
+
+def test_finished_hours_leave_the_state(spark, scratch):
+    src, progress = f"{scratch}/src", []
+    original = sinks.start
+
+    def start(*args, **kwargs):
+        query = original(*args, **kwargs)
+        query.awaitTermination()
+        progress.extend(query.recentProgress)
+        return query
+
+    sinks.start = start
+    try:
+        for day in range(3):
+            t = T0 + dt.timedelta(days=day)
+            land(spark, obs_rows(spark, [("A", t, 1.0, "Rain", t)]), src, day)
+            jobs.hourly_rain(spark, stream(spark, src), f"{scratch}/hourly", f"{scratch}/ck")
+    finally:
+        sinks.start = original
+    assert sum(op.numRowsRemoved for p in progress for op in p.stateOperators) >= 2
+    assert sinks.read_table(spark, f"{scratch}/hourly", ["observations"]).count() == 3
+
+
+def test_marts_follow_changes_through_a_shut_gate_and_a_deleted_month(spark, scratch):
+    lake = layers.Lake(scratch)
+    replica, src = lake.path("bronze", "replica"), f"{scratch}/changes"
+    jan, mar, apr = dt.datetime(2024, 1, 5, 9), dt.datetime(2024, 3, 5, 9), dt.datetime(2024, 4, 5, 9)
+    seed = obs_rows(spark, [("A", jan, 1.0, "Rain", jan), ("A", mar, 2.0, "Rain", mar)])
+
+    def change(seq, op, time, precip, longitude=1.0):
+        row = obs_rows(spark, [("A", time, precip, "Rain", time)]).withColumn("longitude", F.lit(longitude).cast("double"))
+        row = row.select("*", F.lit(seq).cast("long").alias("_seq"), F.lit(op).alias("_op"),
+                         F.lit(time).alias("_commit_ts")).select(*CHANGE_COLUMNS)
+        row.coalesce(1).write.parquet(f"{src}/slice={seq:04d}")
+        changes = spark.readStream.schema(row.schema).parquet(f"{src}/slice=*")
+        jobs.refresh_marts(spark, changes, lake, replica, f"{scratch}/ck")
+        stored = incremental.stored_marts(spark, lake)
+        return ({r.observation_date.month: r.total_precip_mm for r in stored["station_day"].collect()},
+                *[sorted(r.month.month for r in stored[m].collect()) for m in ("station_month", "region_month")])
+
+    none = spark.createDataFrame([], "x int").select(
+        *[F.lit(None).cast(seed.schema[c].dataType).alias(c) if c in seed.columns else F.lit(None).alias(c)
+          for c in CHANGE_COLUMNS])
+    replication.store_replica(spark, replica, none, snapshot=seed)
+    # January is not touched by any change, yet belongs in every mart.
+    assert change(1, "U", mar, 3.0) == ({1: 1.0, 3: 3.0}, [1, 3], [1, 3])
+    # A row without a longitude fails silver, and gold stays as it is.
+    assert change(2, "I", apr, 4.0, longitude=None) == ({1: 1.0, 3: 3.0}, [1, 3], [1, 3])
+    assert change(3, "D", mar, 0.0) == ({1: 1.0, 3: 3.0}, [1, 3], [1, 3])
+    # Once the row is whole, gold takes all that it missed; March has no rows left.
+    assert change(4, "U", apr, 5.0) == ({1: 1.0, 4: 5.0}, [1, 4], [1, 4])
