@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from pluvio.operators import replication, writers
@@ -102,3 +103,33 @@ def test_recorded_position_never_moves_backwards(spark, scratch):
     for last in (9, 5):
         replication.record_position(spark, scratch + "/position", spark.createDataFrame([(last,)], "_seq long"))
     assert spark.read.parquet(scratch + "/position").first().position == 9
+
+
+def test_empty_partitioned_table_can_be_read_and_filled(spark, scratch):
+    path = f"{scratch}/empty"
+    writers.write_table(table(spark, []), path, "p")
+    assert values(spark.read.parquet(path)) == []
+    writers.delete_insert(spark, path, table(spark, [("a", 1, "x")]), ["k"], "p")
+    assert values(spark.read.parquet(path)) == [("a", 1)]
+
+
+def test_delete_insert_empties_a_partition_left_without_rows(spark, scratch):
+    path = f"{scratch}/emptied"
+    writers.write_table(table(spark, [("a", 1, "x"), ("b", 2, "y")]), path, "p")
+    writers.delete_insert(spark, path, table(spark, []), ["k"], "p", replaced=table(spark, [("a", None, "x")]))
+    assert values(spark.read.parquet(path)) == [("b", 2)]
+
+
+def test_partitioned_write_makes_few_files(spark, scratch):
+    rows = spark.range(4000).selectExpr("cast(id as string) k", "id v", "cast(id % 3 as string) p").repartition(16)
+    writers.write_table(rows, f"{scratch}/few", "p")
+    assert len(spark.read.parquet(f"{scratch}/few").inputFiles()) == 3
+
+
+def test_failed_write_leaves_the_old_table(spark, scratch):
+    path = f"{scratch}/kept"
+    writers.write_table(table(spark, [("a", 1, "x")]), path, "p")
+    broken = table(spark, [("b", 2, "x")]).withColumn("v", F.raise_error(F.lit("no")).cast("long"))
+    with pytest.raises(Exception, match="no"):
+        writers.write_table(broken, path, "p")
+    assert values(spark.read.parquet(path)) == [("a", 1)]
