@@ -294,8 +294,10 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: in
     links = stored(_verified(docs, stored(_likely(to_leader, percent).unionByName(in_group), "near-leader"), shingle, percent), "links")
     linked = components(links)
 
-    # What no leader settled: pairs that share prefix shingles across components.
-    rows = (shared.where("turn = 0").select("shingle", "place", F.col("id").alias("group")).join(members, "group")
+    # What no leader settled: pairs that share prefix shingles across components. The members of one
+    # group share all of them, also where no other group does; a key of the group stands for these.
+    within = members.where("id <> group").select(F.xxhash64("group").alias("shingle"), F.lit(0).cast("long").alias("place"), "group").distinct()
+    rows = (shared.where("turn = 0").select("shingle", "place", F.col("id").alias("group")).unionByName(within).join(members, "group")
             .join(linked, F.col("id") == F.col("node"), "left")
             .select("shingle", "id", "size", "place", F.coalesce("component", "id").alias("component"),
                     F.pmod(F.xxhash64("shingle"), F.lit(buckets)).alias("bucket")))

@@ -74,6 +74,17 @@ def test_linked_documents(docs):
     assert found == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
+def test_links_within_a_group(spark, monkeypatch):
+    # Made-up words. All three texts share the two rarest shingles, and only the last two are similar.
+    rows = [(1, "a x c d e f g h i j k"), (2, "a b c d e f g h i j k"), (3, "a b c d e f g h i j y")]
+    rare, _ = jaccard_join.shingle_sets(np.frombuffer(b"c d e f g h", np.uint8), np.array([0, 11]), 5)
+    order = np.ones(1 << 16, dtype=np.int32)
+    order[(rare % np.uint64(len(order))).astype(np.int64)] = 0
+    monkeypatch.setattr(jaccard_join, "_frequencies", lambda docs, n: order)
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 2, 3: 2}
+
+
 def test_benchmark_overlap(spark, docs):
     source = next(t for _, t in texts() if t and len(t.split()) > 40)
     items = spark.createDataFrame([(1, " ".join(source.split()[5:30])), (2, "one"), (3, None), (4, "never seen here")], "item_id long, text string")
