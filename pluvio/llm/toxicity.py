@@ -83,10 +83,10 @@ class Grammar:
             start = last + 1 - size
             if start < done or start and text[start - 1].isalpha():
                 continue
-            begin = max(text.rfind(mark, done, start) for mark in ".!?;:\n") + 1
+            begin = max(done, *(text.rfind(mark, done, start) + 1 for mark in ".!?;:\n"))
             end = _CLAUSE_END.search(text, last)
             done = end.end() if end else len(text)
-            yield text[max(begin, 0):done]
+            yield text[begin:done]
 
     def features(self, text: str) -> np.ndarray:
         """The weight of matched clauses by reading, damped so that repeats add ever less."""

@@ -178,3 +178,4 @@ def test_grammar_reads_clauses():
     assert toxicity.READINGS[int(said.argmax())] == ("insult", True, "said")
     assert toxicity.READINGS[int(denied.argmax())] == ("insult", True, "denied")
     assert not grammar.features("").any() and not grammar.features("Oxymorons aside.").any()
+    assert list(grammar.clauses("well. a moron.moron! so, moron")) == [" a moron.", "moron!", " so, moron"]
