@@ -30,16 +30,29 @@ GIVEN = {
     ("m", "Cyrillic"): "Антон Борис Виктор Денис Иван Олег Павел Роман Сергей Юрий".split(),
 }
 
+# Country codes have one to three digits, which the first ones tell.
+_COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}|\d{1,2}(?=\D))"
+# Usual forms of phone numbers, those that say most about where a number ends first.
+_PHONES = [
+    r"\+[1-9]\d{6,14}",
+    r"(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}",
+    # Pairs of digits, behind a country code or the 0 of calls within a country.
+    r"(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?|0)[1-9](?P<gap>[ .-]?)\d\d(?:(?P=gap)\d\d){3}\d?",
+    r"(?:\+\d{1,3}[ .-]?)?(?:[6-9]\d\d(?:[ .-]\d\d){3}|9\d[ .-]\d{3}(?:[ .-]\d\d){2})",
+    r"0[1-9]\d{1,3}[ /-](?:\d[ -]?){4,7}\d",
+    r"\+[1-9](?:[ ./()-]{0,2}\d){6,14}",
+]
+
 _PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w])",
+    "phone": rf"(?<![\w.])(?:{'|'.join(_PHONES)})(?!\w)",
     "name": rf"\b(?:(?P<f>{TITLES['f']})|(?P<m>{TITLES['m']}))\.? (?P<who>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)",
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
 # Every entity has one of these; most texts have none and are passed on at once.
-_HINT = re.compile(rf"@|\d[\d .()-]{{5,}}\d|\b(?:{TITLES['f']}|{TITLES['m']})\.? ")
+_HINT = re.compile(rf"@|\d[\d .()/-]{{5,}}\d|\b(?:{TITLES['f']}|{TITLES['m']})\.? ")
 
 
 class Surrogates:
@@ -119,8 +132,8 @@ class Surrogates:
             last = (check_digit(body) + int(digits[-1]) - check_digit(digits[:-1])) % 10
             return _filled(text, f"{body}{last}", str.isdecimal)
         if kind == "phone":
-            country = re.match(r"\+\d{1,3}(?=\D)", text)
-            kept = country.end() if country else 0
+            start = re.match(f"{_COUNTRY}|0", text)
+            kept = start.end() if start else 0
             return text[:kept] + self._digits(text[kept:], f"phone{sum(c.isdecimal() for c in text[kept:])}{text[:kept]}")
         return self._name(kind, text)
 
@@ -187,7 +200,8 @@ def check_digit(body: str) -> int:
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with surrogates in ``text`` and the kinds of what was replaced in ``entities``.
 
-    Finds e-mail addresses, IP addresses, card and phone numbers, and names behind a title. All
+    Finds e-mail addresses, IP addresses, card and phone numbers, and names behind a title. Bare
+    digits count as a phone number only behind ``+`` or a leading 0, as any number has them. All
     other columns stay (one named ``entities`` is replaced). Texts without such data stay as
     they are; null stays null with no entities.
     """

@@ -160,6 +160,25 @@ def test_surrogates(spark):
     assert found == {1: (new, kinds), 2: (None, []), 3: ("nothing to hide", [])}
 
 
+@pytest.mark.parametrize("number", [
+    # Invented numbers in the usual English, French, German and Spanish forms.
+    "+14155552671", "(415) 555-2671", "415-555-2671", "+44 20 7946 0958", "07700 900123",
+    "+33 6 12 34 56 78", "+33612345678", "06 12 34 56 78", "06.12.34.56.78", "0612345678",
+    "+49 171 1234567", "+49 (0)30 12345678", "030 12345678", "030/12345678", "0171 23 45 678", "01711234567",
+    "+34 612 34 56 78", "612 34 56 78", "612 345 678", "91 123 45 67",
+])
+def test_phone_forms(number):
+    new, kinds = surrogates.Surrogates(b"key").replace(f"Tel. {number}, 12 h")
+    assert kinds == ["phone"] and number not in new
+    assert [c for c in new if not c.isdecimal()] == [c for c in f"Tel. {number}, 12 h" if not c.isdecimal()]
+    assert new.endswith(", 12 h") and (number[0] != "+" or new[5:7] == number[:2])
+
+
+def test_numbers_that_are_no_phones():
+    text = "On 05.06.2019 10:30, 2019-12-31 and 05-06-2019: 12 34 56 of 1234567890"
+    assert surrogates.Surrogates(b"key").replace(text) == (text, [])
+
+
 def test_held_out_accuracy(spark, data_dir):
     from pluvio.llm import queries
 
