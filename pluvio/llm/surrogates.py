@@ -21,8 +21,9 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 ROUNDS = 6
 REMEMBERED = 100_000
 
-# Titles that announce a name, by gender; given names that replace each other, by gender and script.
-TITLES = {"f": "Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|г-жа|госпожа", "m": "Mr|Herr|Monsieur|Señor|Sr|г-н|господин"}
+# Titles that announce a name; given names that replace each other, by gender and script.
+TITLES = ("Mrs|Ms|Miss|Mr|Dr|Doctor|Prof|Professor|Frau|Fräulein|Herrn?|Doktor|Mme|Mlle|Madame|Mademoiselle|Monsieur|M(?=\\.)|Docteur|"
+          "Señora|Señorita|Señor|Sra|Srta|Sr|Dra|Doctora|Profesora?|г-жа|госпожа|г-н|господин")
 GIVEN = {
     ("f", "Latin"): "Alice Anna Carla Clara Claire Diana Elena Emma Helen Ines Julia Laura Lena Maria Marie Mary Nina Nora Paula Sara Sofia Susan".split(),
     ("m", "Latin"): "Adam Alan Bruno Carlos David Emil Erik Felix Hugo Jack James John Juan Karl Leon Louis Lucas Marco Martin Oscar Paul Peter".split(),
@@ -48,11 +49,11 @@ _PATTERNS = {
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "phone": rf"(?<![\w.])(?:{'|'.join(_PHONES)})(?!\w)",
-    "name": rf"\b(?:(?P<f>{TITLES['f']})|(?P<m>{TITLES['m']}))\.? (?P<who>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)",
+    "name": rf"\b(?:(?:{TITLES})\.? )+(?P<who>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)",
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
 # Every entity has one of these; most texts have none and are passed on at once.
-_HINT = re.compile(rf"@|\d[\d .()/-]{{5,}}\d|\b(?:{TITLES['f']}|{TITLES['m']})\.? ")
+_HINT = re.compile(rf"@|\d[\d .()/-]{{5,}}\d|\b(?:{TITLES})\.? ")
 
 
 class Surrogates:
@@ -135,17 +136,14 @@ class Surrogates:
             start = re.match(f"{_COUNTRY}|0", text)
             kept = start.end() if start else 0
             return text[:kept] + self._digits(text[kept:], f"phone{sum(c.isdecimal() for c in text[kept:])}{text[:kept]}")
-        return self._name(kind, text)
-
-    def _name(self, gender: str, text: str) -> str:
-        script = "Cyrillic" if "Ѐ" <= text[0] <= "ӿ" else "Latin"
-        names = GIVEN[gender, script]
-        given, space, family = text.partition(" ")
-        if given in names:
-            new = names[self.distinct(names.index(given), len(names), f"{gender}{script}")]
-        else:
-            new = self._spelt(given)
-        return new + space + (self._spelt(family) if family else "")
+        return " ".join(map(self._name, text.split(" ")))
+
+    def _name(self, word: str) -> str:
+        """The surrogate of one word of a name, the same wherever in a name it stands."""
+        for (gender, script), names in GIVEN.items():
+            if word in names:
+                return names[self.distinct(names.index(word), len(names), f"{gender}{script}")]
+        return self._spelt(word)
 
     def _spelt(self, word: str) -> str:
         """A word of the same script and letter case that no other word of this form gets."""
@@ -166,20 +164,32 @@ class Surrogates:
         return "".join(reversed(out))
 
     def replace(self, text: str) -> tuple[str, list[str]]:
-        """``text`` with surrogates, and the kinds of the entities found, in order."""
+        """``text`` with surrogates, and the kinds of the entities found, in order.
+
+        A name behind a title is also replaced where it, or a word of it, stands without one.
+        """
         kinds: list[str] = []
         if not _HINT.search(text):
             return text, kinds
 
-        def new(found: re.Match) -> str:
-            kind = found.lastgroup if found.lastgroup in _PATTERNS else "name"
+        def mention(found: re.Match) -> str:
+            kinds.append("name")
+            return self.of("name", found[0])
+
+        entities = list(_ENTITY.finditer(text))
+        named = "|".join(sorted({re.escape(word) for found in entities for word in (found["who"] or "").split()}))
+        # An s may follow, as in the German genitive.
+        again = re.compile(rf"(?<!\w)(?:{named})(?: (?:{named}))*(?=s?(?!\w))") if named else None
+        out, done = [], 0
+        for found in entities:
+            between = text[done:found.start()]
+            out.append(again.sub(mention, between) if again else between)
+            kind, start = ("name", found.start("who")) if found["who"] else (found.lastgroup, found.start())
             kinds.append(kind)
-            if kind != "name":
-                return self.of(kind, found[0])
-            start = found.start("who") - found.start()
-            return found[0][:start] + self.of("f" if found["f"] else "m", found["who"])
-
-        return _ENTITY.sub(new, text), kinds
+            out += [text[found.start():start], self.of(kind, text[start:found.end()])]
+            done = found.end()
+        out.append(again.sub(mention, text[done:]) if again else text[done:])
+        return "".join(out), kinds
 
 
 def _shape(text: str) -> str:
@@ -200,10 +210,10 @@ def check_digit(body: str) -> int:
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with surrogates in ``text`` and the kinds of what was replaced in ``entities``.
 
-    Finds e-mail addresses, IP addresses, card and phone numbers, and names behind a title. Bare
-    digits count as a phone number only behind ``+`` or a leading 0, as any number has them. All
-    other columns stay (one named ``entities`` is replaced). Texts without such data stay as
-    they are; null stays null with no entities.
+    Finds e-mail addresses, IP addresses, card and phone numbers, and names behind a title with
+    their further mentions in the text. Digits without any gap count as a phone number only
+    behind ``+`` or with a leading 0. All other columns stay (one named ``entities`` is
+    replaced). Texts without such data stay as they are; null stays null with no entities.
     """
     docs = docs.drop("entities")
     at = docs.columns.index("text")

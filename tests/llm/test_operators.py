@@ -179,6 +179,17 @@ def test_numbers_that_are_no_phones():
     assert surrogates.Surrogates(b"key").replace(text) == (text, [])
 
 
+def test_names_without_title():
+    # Invented people.
+    own = surrogates.Surrogates(b"key")
+    new, kinds = own.replace("Miller came. Mrs Anna Miller sat; Anna Miller said, Miller's and Annas. Dr. Miller, Millerton")
+    given, family = own.of("name", "Anna"), own.of("name", "Miller")
+    assert new == f"{family} came. Mrs {given} {family} sat; {given} {family} said, {family}'s and {given}s. Dr. {family}, Millerton"
+    assert kinds == ["name"] * 6 and given != "Anna" and family != "Miller"
+    for title in ("Dr", "M.", "Frau Dr.", "Herrn", "Mlle", "Sra."):
+        assert own.replace(f"{title} Miller")[0] == f"{title} {family}"
+
+
 def test_held_out_accuracy(spark, data_dir):
     from pluvio.llm import queries
 
