@@ -152,7 +152,10 @@ def identify(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
                 owner = np.repeat(np.arange(texts), np.diff(offsets))
                 kept = (found > 0) | np.concatenate([[True], found[:-1] > 0])[:len(found)]
                 counts = own.phrases(found[kept], owner[kept], texts)
-                some = np.bincount(owner[found > 0], minlength=texts) > 0
+                some = np.bincount(owner[(found > 0) & (found < 27)], minlength=texts) > 0
+                # Beyond ASCII, only the characters themselves tell letters from symbols.
+                for k in np.flatnonzero(~some & (np.bincount(owner[found > 0], minlength=texts) > 0)):
+                    some[k] = any(map(str.isalpha, data[offsets[k]:offsets[k + 1]].tobytes().decode(errors="replace")))
                 names, scores = ["und"] * texts, np.zeros(texts)
                 if own.languages:
                     best = counts.argmin(axis=1)

@@ -190,6 +190,14 @@ def test_names_without_title():
         assert own.replace(f"{title} Miller")[0] == f"{title} {family}"
 
 
+def test_symbols_have_no_language(spark):
+    texts = ["…", "★ ★", "😀", "12 €", "", "é", "да …", "a …"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = language_id.identify(table, {"en": b"the cat sat on the mat", "fr": "un été passé".encode()}).collect()
+    assert {r.doc_id for r in found if r.lang_pred == "und"} == {0, 1, 2, 3, 4}
+    assert all(r.score == 0 for r in found if r.lang_pred == "und")
+
+
 def test_held_out_accuracy(spark, data_dir):
     from pluvio.llm import queries
 
