@@ -19,6 +19,7 @@ from pluvio.llm.text import slices
 
 # A language is learnt from so many texts at most, and from so many bytes of these.
 SAMPLE_TEXTS, SAMPLE_BYTES = 60, 24_000
+SHORT = 40
 ROW, SLICE_BYTES = 512, 2 << 20
 # Letters: one class for each ASCII letter (either case) and each byte beyond ASCII, 0 for others.
 _CLASS = np.zeros(256, dtype=np.int32)
@@ -119,14 +120,16 @@ def learn(docs: DataFrame) -> dict[str, bytes]:
     """A text sample for each value of ``lang``, from the documents with the smallest id hashes.
 
     Rows without text or language are passed over. At most ``SAMPLE_TEXTS`` texts and
-    ``SAMPLE_BYTES`` bytes serve per language.
+    ``SAMPLE_BYTES`` bytes serve per language, and of each text the first eighth of
+    ``SAMPLE_BYTES`` in characters. Texts of up to ``SHORT`` characters serve only where a
+    language has no longer ones.
     """
     part = F.substring("text", 1, SAMPLE_BYTES // 8)
-    first = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    rows = (docs.where("lang is not null and length(text) > 40").select("lang", "doc_id", part.alias("text"))
-            .withColumn("place", first).where(F.col("place") <= SAMPLE_TEXTS))
-    samples: dict[str, bytes] = {}
-    for row in sorted(rows.collect(), key=lambda r: (r.lang, r.place)):
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("short", F.xxhash64("doc_id"), "doc_id"))
+    rows = (docs.where("lang is not null and text <> ''").select("lang", "doc_id", part.alias("text"), (F.length("text") <= SHORT).alias("short"))
+            .withColumn("place", first).where(F.col("place") <= SAMPLE_TEXTS)).collect()
+    longer, samples = {r.lang for r in rows if not r.short}, {}
+    for row in sorted((r for r in rows if not r.short or r.lang not in longer), key=lambda r: (r.lang, r.place)):
         samples[row.lang] = (samples.get(row.lang, b"") + row.text.encode() + b"\n")[:SAMPLE_BYTES]
     return samples
 

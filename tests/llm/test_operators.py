@@ -198,6 +198,12 @@ def test_symbols_have_no_language(spark):
     assert all(r.score == 0 for r in found if r.lang_pred == "und")
 
 
+def test_languages_with_short_texts_only(spark):
+    rows = [(1, "a long text " * 5, "en"), (2, "short", "en"), (3, "kurz", "de"), (4, "", "fr"), (5, None, "fr")]
+    found = language_id.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert found == {"en": b"a long text " * 5 + b"\n", "de": b"kurz\n"}
+
+
 def test_held_out_accuracy(spark, data_dir):
     from pluvio.llm import queries
 
