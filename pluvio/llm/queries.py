@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm import (decontamination, jaccard_join, language_id, sentencepiece_codec, substring_dedup, suffix_dedup, surrogates,
-                        topk_search, toxicity, url_filter)
+from pluvio.llm import (decontamination, filter_audit, jaccard_join, language_id, secret_scan, sentencepiece_codec, substring_dedup,
+                        suffix_dedup, surrogates, topk_search, toxicity, url_filter)
+from pluvio.llm import hard_negatives as hard_negative_mining
+from pluvio.session import run_dir
 from pluvio.sources.tables import read_table
 
 # Makes surrogates repeatable. Set SURROGATE_KEY to a secret, or anyone can undo them.
@@ -68,16 +70,21 @@ def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sentencepiece_codec.round_trips(read_table(spark, sf_dir, "documents"), model)
 
 
-def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The five vectors with the largest inner product for every fiftieth one."""
+def whole_vectors(embeddings: DataFrame) -> DataFrame:
+    """Vectors in whole steps of 1/256, without those that hold a null or no finite number."""
     def whole(x: Column) -> Column:
         return F.floor(256 * x.cast("double"))
 
     def finite(x: Column) -> Column:
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
 
-    vectors = (read_table(spark, sf_dir, "embeddings").where(F.col("embedding").isNotNull() & F.forall("embedding", finite))
-               .select("vec_id", F.transform("embedding", whole).alias("vector")))
+    return (embeddings.where(F.col("embedding").isNotNull() & F.forall("embedding", finite))
+            .withColumn("vector", F.transform("embedding", whole)).drop("embedding"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth one."""
+    vectors = whole_vectors(read_table(spark, sf_dir, "embeddings"))
     return topk_search.largest_products(vectors, vectors.where("vec_id % 50 = 0"), 5)
 
 
@@ -95,3 +102,30 @@ def documents_without_personal_data(spark: SparkSession, sf_dir: str) -> DataFra
     """Each document with personal data replaced, and what was replaced."""
     found = surrogates.replace_personal_data(read_table(spark, sf_dir, "documents"), SURROGATE_KEY)
     return found.select("doc_id", "text", F.size("entities").alias("n_entities"), "entities")
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Near rows of other labels for every fiftieth vector and each of its five nearest of its own label."""
+    vectors = whole_vectors(embeddings)
+    return hard_negative_mining.mine(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove from each source, alone and after others, in every order."""
+    return filter_audit.audit(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+# Kinds whose places are part of the digest, in the order in which they are listed.
+BASE_KINDS = ["assign", "access", "hex"]
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passwords, access keys and other secrets in each document, and where they stand."""
+    found = secret_scan.scan(spark, read_table(spark, sf_dir, "documents"), run_dir(spark, "secrets"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"].cast("string"), s["finish"].cast("string"))), ",")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(BASE_KINDS))
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
