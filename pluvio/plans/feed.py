@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.operators import feed
+from pluvio.operators import coverage, feed
 from pluvio.plans.incremental import read_landing, seed_landing
 from pluvio.session import run_dir
 from pluvio.sources import tables
@@ -50,3 +50,8 @@ def feed_latest_documents(spark: SparkSession, root: str) -> DataFrame:
 def feed_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Observations whose values change between saved documents."""
     return feed.corrections(tables.feed_polls(spark, root))
+
+
+def feed_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of each station's feed that no saved document covers, and what landed from them anyway."""
+    return coverage.coverage_gaps(tables.feed_polls(spark, root), tables.observations(spark, root))

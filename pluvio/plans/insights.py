@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.operators import insights, marts
+from pluvio.operators import insights, marts, precipitation
 from pluvio.plans.marts import silver_from_landing, station_days
 from pluvio.schemas import DOUBLE_COLUMNS
 from pluvio.sources import tables
@@ -38,6 +38,11 @@ def precip_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     return insights.precip_anomaly_scores(_station_months(spark, root))
 
 
+def precip_without_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly precipitation per station, with and without what overlapping amounts report twice."""
+    return precipitation.precip_without_overlap(tables.observations(spark, root))
+
+
 def region_rainy_days_yoy(spark: SparkSession, root: str) -> DataFrame:
     """Regional rainy days per month against the same month a year earlier."""
     return marts.region_months_sorted(insights.region_rainy_days_yoy(_region_months(spark, root)))

@@ -14,7 +14,7 @@ from pluvio.plans.incremental import read_landing, seed_landing
 from pluvio.schemas import CHANGE_COLUMNS, FEED_POLL_SCHEMA, OBSERVATION_COLUMNS
 from pluvio.session import run_dir
 from pluvio.sources import tables
-from pluvio.streaming import jobs, sinks
+from pluvio.streaming import jobs, rain_starts, sinks
 from pluvio.streaming.backfill import replay
 
 
@@ -104,3 +104,12 @@ def stream_feed_health(spark: SparkSession, root: str) -> DataFrame:
            lambda s: jobs.feed_health(spark, s, sink, f"{base}/checkpoint"))
     return sinks.read_table(spark, sink, ["station_id", "poll_date", "documents", "failed_documents",
                                           "features", "rejected_features"])
+
+
+def stream_rain_start_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """When rain started at each station, and how soon a document told of it."""
+    base = run_dir(spark, "stream-rain-starts")
+    days = f"{base}/GOLD/rain_start_days"
+    replay(_polls(spark, root), "polled_at", f"{base}/source", lambda s: rain_starts.follow_rain_starts(
+        spark, s, f"{base}/STATE/observations", days, f"{base}/checkpoint"))
+    return rain_starts.rain_start_alerts(spark, days)
