@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 NGRAM_WORDS = 13
 # A document is contaminated from one hit word in so many on.
 ONE_IN = 20
-# Up to so many distinct n-grams (some 100 bytes each) go to every task; beyond, the join shuffles.
+# Up to so many distinct n-grams (some 100 bytes each) go to every task; beyond, digests are shuffled.
 BROADCAST_NGRAMS = 250_000
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -39,19 +39,44 @@ def benchmark_ngrams(benchmark: DataFrame, n: int = NGRAM_WORDS) -> DataFrame:
     return grams.withColumn("at", longest).select(F.col("at.word").alias("longest"), (-F.col("at.back")).alias("place"), "ngram", "items")
 
 
-def _covered(texts: DataFrame, benchmark: DataFrame, n: int) -> DataFrame:
-    """Per document with hits: ``items`` found and ``n_hit`` words. ``texts`` has ``doc_id`` and ``words``."""
-    ngrams = benchmark_ngrams(benchmark, n)
-    if ngrams.count() <= BROADCAST_NGRAMS:
-        ngrams = F.broadcast(ngrams)
+def _hits_by_word(texts: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """Occurring n-grams, where every task holds all of them."""
     # The outer form keeps the optimiser from computing the words once more for a filter.
     each = texts.select("*", F.posexplode_outer("words").alias("at", "word"))
     start = F.col("at") - F.col("place")
     window = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("ngram"))
     span = F.struct(start.alias("start"), (start + F.size("ngram")).alias("stop")).alias("span")
-    hits = (each.join(ngrams, (F.col("word") == F.col("longest")) & (start >= 0) & (window == F.col("ngram")))
+    return (each.join(F.broadcast(ngrams), (F.col("word") == F.col("longest")) & (start >= 0) & (window == F.col("ngram")))
             .select("doc_id", "items", span, F.size("words").alias("n_words")))
 
+
+def _digest(words: Column) -> Column:
+    """128 bits for a list of words: two hashes that start differently."""
+    return F.struct(F.xxhash64(words).alias("one"), F.xxhash64(F.lit("other"), words).alias("other"))
+
+
+def _hits_by_digest(texts: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """Occurring n-grams of any number: documents and n-grams meet by digest.
+
+    What travels of a document is one digest for each place and length of n-gram (13 words, and fewer
+    where items are shorter), never the text around it.
+    """
+    sizes = sorted(r[0] for r in ngrams.select(F.size("ngram")).distinct().collect())
+
+    def windows(size: int) -> Column:
+        starts = F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - size)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda start: F.struct(_digest(F.slice("words", start + 1, F.lit(size))).alias("digest"),
+                                                          F.struct(start.alias("start"), (start + size).alias("stop")).alias("span")))
+
+    each = texts.select("doc_id", F.size("words").alias("n_words"), F.inline(F.concat(*map(windows, sizes))))
+    return each.join(ngrams.select(_digest(F.col("ngram")).alias("digest"), "items"), "digest").select("doc_id", "items", "span", "n_words")
+
+
+def _covered(texts: DataFrame, benchmark: DataFrame, n: int) -> DataFrame:
+    """Per document with hits: ``items`` found and ``n_hit`` words. ``texts`` has ``doc_id`` and ``words``."""
+    ngrams = benchmark_ngrams(benchmark, n)
+    hits = (_hits_by_word if ngrams.count() <= BROADCAST_NGRAMS else _hits_by_digest)(texts, ngrams)
+
     def cover(sofar: Column, span: Column) -> Column:
         new = F.greatest(span["stop"] - F.greatest(sofar["far"], span["start"]), F.lit(0))
         return F.struct(F.greatest(sofar["far"], span["stop"]).alias("far"), (sofar["hit"] + new).alias("hit"))

@@ -73,9 +73,13 @@ class Grammar:
         return found
 
     def weight(self, word: str) -> float:
-        known = [self.stems.get(f"{word} ", 0.0), *(self.stems.get(word[:k], 0.0) for k in range(3, len(word)))]
+        known = [self.stems.get(f"{word} ", 0.0), *(self.stems.get(word[:k], 0.0) for k in range(3, min(len(word), self.longest + 1)))]
         return max(known)
 
+    @cached_property
+    def longest(self) -> int:
+        return max(map(len, self.stems), default=0)
+
     def clauses(self, text: str) -> Iterator[str]:
         """Clauses in which a word begins like an insult or a threat."""
         done = 0

@@ -63,11 +63,15 @@ def parts(url: str | None) -> tuple[str, str]:
     return host.translate(_LOWER), slash + path
 
 
-def candidates(host: str, path: str, lengths: list[int]) -> Iterator[str]:
-    """Every rule that could fit: the host or a domain above it, with a beginning of the path."""
-    while host:
-        yield from (host + path[:n] for n in lengths if n <= len(path))
-        host = host.partition(".")[2]
+def candidates(host: str, path: str, lengths: list[int], labels: int) -> Iterator[str]:
+    """Every rule that could fit: the host or a domain above it, with a beginning of the path.
+
+    No rule has more than ``labels`` labels in its host.
+    """
+    known = host.rsplit(".", labels)[-labels:]
+    for i in range(len(known)):
+        if domain := ".".join(known[i:]):
+            yield from (domain + path[:n] for n in lengths if n <= len(path))
 
 
 def judge(pages: DataFrame, rules: dict[str, bool], otherwise: bool = True) -> DataFrame:
@@ -79,6 +83,7 @@ def judge(pages: DataFrame, rules: dict[str, bool], otherwise: bool = True) -> D
     """
     context, packed = pages.sparkSession.sparkContext, DigestArray.packed(rules)
     lengths = sorted({len(rule) - len(rule.partition("/")[0]) for rule in rules})
+    labels = max((rule.partition("/")[0].count(".") + 1 for rule in rules), default=1)
     name = f"url-rules-{sha256(packed).hexdigest()[:16]}"
     # Spark hands the file to each executor and removes it with the application.
     path = os.path.join(SparkFiles.getRootDirectory(), name)
@@ -91,7 +96,7 @@ def judge(pages: DataFrame, rules: dict[str, bool], otherwise: bool = True) -> D
         known = DigestArray(SparkFiles.get(name))
         for batch in batches:
             split = [parts(url) for url in batch.column(1).to_pylist()]
-            tried = [(i, text.encode()) for i, own in enumerate(split) for text in candidates(*own, lengths)]
+            tried = [(i, text.encode()) for i, own in enumerate(split) for text in candidates(*own, lengths, labels)]
             rule: list[bytes | None] = [None] * len(split)
             allowed = [otherwise] * len(split)
             for (i, text), row in zip(tried, known.find([text for _, text in tried])):
