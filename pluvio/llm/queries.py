@@ -7,6 +7,7 @@ Each takes the session and the folder that holds one Parquet dataset per table.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from pluvio.llm import hard_negatives as hard_negative_mining
 from pluvio.session import run_dir
 from pluvio.sources.tables import read_table
 
-# Makes surrogates repeatable. Set SURROGATE_KEY to a secret, or anyone can undo them.
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "pluvio").encode()
+# Set SURROGATE_KEY to a secret to get the same surrogates in every run; otherwise each run draws its own key.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "").encode() or secrets.token_bytes(32)
 
 
 def unrepeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Replacing personal data by made-up data of the same kind and form.
 
 An entity's surrogate follows from a secret key and the entity alone, so the same person or
-number gets the same surrogate in every document, wherever that is processed. Digits and
-letters are replaced by a keyed permutation of all strings of the same form: two entities never
-get one surrogate, which is checked by inverting it, and lengths, signs, letter case, script and
-(for cards) the check digit stay right. Names change within lists of the same gender and script.
+number gets the same surrogate in every document, wherever that is processed. All strings of one
+form stand in a circle in a keyed order, and each is replaced by the next: none keeps its value, two
+never get the same, and lengths, signs, letter case, script and check digits stay right. Vowels
+replace vowels, so that words can be read aloud.
+
+Given names change within lists of the same gender and script. Other given names get one of the list
+that the text doesn't use yet; persons of different texts are then told apart by their family names.
 """
 
 from __future__ import annotations
@@ -21,9 +24,14 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 ROUNDS = 6
 REMEMBERED = 100_000
 
-# Titles that announce a name; given names that replace each other, by gender and script.
-TITLES = ("Mrs|Ms|Miss|Mr|Dr|Doctor|Prof|Professor|Frau|Fräulein|Herrn?|Doktor|Mme|Mlle|Madame|Mademoiselle|Monsieur|M(?=\\.)|Docteur|"
-          "Señora|Señorita|Señor|Sra|Srta|Sr|Dra|Doctora|Profesora?|г-жа|госпожа|г-н|господин")
+# Titles that announce a name, those of women, of men and of both.
+TITLES = {
+    "f": "Mrs|Ms|Miss|Frau|Fräulein|Mme|Mlle|Madame|Mademoiselle|Señora|Señorita|Sra|Srta|Dra|Doctora|Profesora|г-жа|госпожа",
+    "m": "Mr|Herrn?|Monsieur|M(?=\\.)|Señor|Sr|г-н|господин",
+    "": "Dr|Doctor|Prof|Professor|Doktor|Docteur|Profesor",
+}
+_TITLE = "|".join(TITLES.values())
+# Given names that replace each other, by gender and script.
 GIVEN = {
     ("f", "Latin"): "Alice Anna Carla Clara Claire Diana Elena Emma Helen Ines Julia Laura Lena Maria Marie Mary Nina Nora Paula Sara Sofia Susan".split(),
     ("m", "Latin"): "Adam Alan Bruno Carlos David Emil Erik Felix Hugo Jack James John Juan Karl Leon Louis Lucas Marco Martin Oscar Paul Peter".split(),
@@ -45,15 +53,24 @@ _PHONES = [
 ]
 
 _PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    # An address starts where a word does; to look for it at every letter would take long words too long.
+    "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
+    "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "key": r"(?<!\w)AKIA[A-Z0-9]{16,}+(?!\w)",
+    "ipv6": r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "phone": rf"(?<![\w.])(?:{'|'.join(_PHONES)})(?!\w)",
-    "name": rf"\b(?:(?:{TITLES})\.? )+(?P<who>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)",
+    "name": rf"(?P<titles>\b(?:(?:{_TITLE})\.? )+)(?P<who>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)",
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
 # Every entity has one of these; most texts have none and are passed on at once.
-_HINT = re.compile(rf"@|\d[\d .()/-]{{5,}}\d|\b(?:{TITLES})\.? ")
+_HINT = re.compile(rf"@|AKIA|:[0-9A-Fa-f]{{0,4}}:|\d[\d .()/-]{{5,}}\d|\b(?:{_TITLE})\.? ")
+
+# Characters replace each other within a line.
+ALPHABETS = ["0123456789", "aeiou", "AEIOU", "bcdfghjklmnpqrstvwxyz", "BCDFGHJKLMNPQRSTVWXYZ", "äöüéèêíáóúà", "ÄÖÜÉÈÊÍÁÓÚÀ", "ñçßšž", "ÑÇŠŽ",
+             "аеиоуыэюя", "АЕИОУЫЭЮЯ", "бвгджзйклмнпрстфхцчшщ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ"]
+HEX = ["0123456789abcdef", "0123456789ABCDEF"]
 
 
 class Surrogates:
@@ -85,83 +102,91 @@ class Surrogates:
                 return value
 
     def distinct(self, value: int, size: int, use: str) -> int:
-        """A surrogate number, checked to be that of no other one."""
-        new = self.permute(value, size, use)
-        if self.permute(new, size, use, back=True) != value:
+        """The next of ``size`` numbers in their keyed order, checked to be that of no other one."""
+        place = self.permute(value, size, use)
+        new = self.permute((place + 1) % size, size, use, back=True)
+        if (self.permute(new, size, use) - 1) % size != place:
             raise ArithmeticError("two values share a surrogate")
         return new
 
-    def _digits(self, text: str, use: str) -> str:
-        digits = "".join(c for c in text if c.isdecimal())
-        size = 10 ** len(digits)
-        return _filled(text, f"{self.distinct(int(digits), size, use):0{len(digits)}d}", str.isdecimal)
-
-    def _letters(self, text: str, use: str) -> str:
-        """ASCII letters within their case and digits among digits; all else stays."""
+    def _spelt(self, text: str, use: str, alphabets: list[str] = ALPHABETS) -> str:
+        """Another text with characters of the same ``alphabets`` at every place; all else stays."""
+        lines = [next((n for n, line in enumerate(alphabets) if c in line), -1) for c in text]
         value, size = 0, 1
-        bases = [(c, 26, 97 if c.islower() else 65) if c.isascii() and c.isalpha() else (c, 10, 48) if c.isdecimal() and c.isascii() else None for c in text]
-        for found in bases:
-            if found:
-                value, size = value * found[1] + ord(found[0]) - found[2], size * found[1]
-        value, out = self.distinct(value, size, use) if size > 1 else value, []
-        for char, found in zip(reversed(text), reversed(bases)):
-            if found:
-                value, rest = divmod(value, found[1])
-                char = chr(rest + found[2])
-            out.append(char)
+        for c, n in zip(text, lines):
+            if n >= 0:
+                value, size = value * len(alphabets[n]) + alphabets[n].index(c), size * len(alphabets[n])
+        if size == 1:
+            return text
+        # Texts of one form share their order. Lines are told apart by letter.
+        form = "".join(chr(97 + n) if n >= 0 else c for c, n in zip(text, lines))
+        value, out = self.distinct(value, size, f"{use} {form}"), []
+        for c, n in zip(reversed(text), reversed(lines)):
+            if n >= 0:
+                value, place = divmod(value, len(alphabets[n]))
+                c = alphabets[n][place]
+            out.append(c)
         return "".join(reversed(out))
 
+    def _digits(self, text: str, use: str) -> str:
+        """Other digits in the same places; how they are grouped doesn't matter."""
+        return _filled(text, self._spelt("".join(c for c in text if c.isdecimal()), use), str.isdecimal)
+
     def _of(self, kind: str, text: str) -> str:
         if kind == "email":
             # One address in two spellings of case is one person.
             name, _, host = text.lower().rpartition("@")
             host, _, top = host.rpartition(".")
-            return f"{self._letters(name, f'name {_shape(name)}')}@{self._letters(host, f'host {_shape(host)}')}.{top}"
-        if kind == "ip":
-            value = 0
-            numbers = [int(x) for x in text.split(".")]
-            if max(numbers) > 255:
-                return self._digits(text, "ip")
-            for number in numbers:
-                value = value * 256 + number
-            new = self.distinct(value, 1 << 32, "ip4")
-            return ".".join(str(new >> shift & 255) for shift in (24, 16, 8, 0))
+            return f"{self._spelt(name, 'name')}@{self._spelt(host, 'host')}.{top}"
+        if kind == "ip" and max(map(int, text.split("."))) < 256:
+            new = self.distinct(int.from_bytes(map(int, text.split("."))), 1 << 32, "ip4")
+            return ".".join(map(str, new.to_bytes(4)))
+        if kind == "ipv6":
+            return self._spelt(text, "ip6", HEX)
+        if kind == "key":
+            return text[:4] + self._spelt(text[4:], "key", ["ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"])
+        if kind == "iban":
+            plain = text.replace(" ", "")
+            body = self._spelt(plain[4:], f"iban {plain[:2]}", ["0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"])
+            # The distance from valid check digits stays, so that distinct numbers stay distinct.
+            check = (iban_check(plain[:2], body) + int(plain[2:4]) - iban_check(plain[:2], plain[4:]) - 2) % 97 + 2
+            return _filled(text, f"{plain[:2]}{check:02d}{body}", str.isalnum)
         if kind == "card":
             digits = "".join(c for c in text if c.isdecimal())
-            body = self._digits(digits[:-1], f"card{len(digits)}")
-            # The distance from a valid check digit stays, so that distinct numbers stay distinct.
+            body = self._digits(digits[:-1], "card")
             last = (check_digit(body) + int(digits[-1]) - check_digit(digits[:-1])) % 10
             return _filled(text, f"{body}{last}", str.isdecimal)
         if kind == "phone":
-            start = re.match(f"{_COUNTRY}|0", text)
+            # Without the country's code or the 0 before it, one number is the same in all its forms.
+            start = re.match(rf"{_COUNTRY}(?:[ .-]?\(0\))?|0", text)
             kept = start.end() if start else 0
-            return text[:kept] + self._digits(text[kept:], f"phone{sum(c.isdecimal() for c in text[kept:])}{text[:kept]}")
-        return " ".join(map(self._name, text.split(" ")))
+            return text[:kept] + self._digits(text[kept:], "phone")
+        return " ".join(map(self._name, text.split(" "))) if kind == "name" else self._digits(text, kind)
 
     def _name(self, word: str) -> str:
         """The surrogate of one word of a name, the same wherever in a name it stands."""
         for (gender, script), names in GIVEN.items():
             if word in names:
                 return names[self.distinct(names.index(word), len(names), f"{gender}{script}")]
-        return self._spelt(word)
-
-    def _spelt(self, word: str) -> str:
-        """A word of the same script and letter case that no other word of this form gets."""
-        if word.isascii():
-            return self._letters(word, f"word{_shape(word)}")
-        letters = "абвгдежзиклмнопрстуфхцчшщэюя" if "Ѐ" <= word[0] <= "ӿ" else "abcdefghijklmnopqrstuvwxyzäöüßéèêçñóíá"
-        known = [letters.find(c.lower()) for c in word]
-        value, size = 0, 1
-        for n in known:
-            if n >= 0:
-                value, size = value * len(letters) + n, size * len(letters)
-        value, out = self.distinct(value, size, f"spelt{len(word)}"), []
-        for char, n in zip(reversed(word), reversed(known)):
-            if n >= 0:
-                value, n = divmod(value, len(letters))
-                char = letters[n].upper() if char.isupper() and letters[n] != "ß" else letters[n]
-            out.append(char)
-        return "".join(reversed(out))
+        return self._spelt(word, "word")
+
+    def _people(self, entities: list[re.Match]) -> dict[str, str]:
+        """The surrogate of each word in the names behind titles."""
+        people, unlisted = {}, {}
+        for found in entities:
+            first, *family = (found["who"] or "").split()[:2] or [""]
+            for word in filter(None, (first, *family)):
+                people.setdefault(word, self.of("name", word))
+            if family and not any(first in names for names in GIVEN.values()):
+                # Titles such as Dr don't tell; most women's names here end in a or e.
+                gender = next((g for g in "fm" if re.search(rf"\b(?:{TITLES[g]})\.? ", found["titles"])), "f" if first[-1] in "aeая" else "m")
+                unlisted.setdefault(first, GIVEN[gender, "Cyrillic" if "Ѐ" <= first[0] <= "ӿ" else "Latin"])
+        for word, names in unlisted.items():
+            start, taken = self._number(f"given {word}", len(names)), {*people.values(), *people}
+            free = (names[(start + i) % len(names)] for i in range(len(names)))
+            # With more people than names in one text, the spelt surrogate stays.
+            people[word] = next((name for name in free if name not in taken), people[word])
+        return people
 
     def replace(self, text: str) -> tuple[str, list[str]]:
         """``text`` with surrogates, and the kinds of the entities found, in order.
@@ -174,10 +199,11 @@ class Surrogates:
 
         def mention(found: re.Match) -> str:
             kinds.append("name")
-            return self.of("name", found[0])
+            return " ".join(people[word] for word in found[0].split(" "))
 
         entities = list(_ENTITY.finditer(text))
-        named = "|".join(sorted({re.escape(word) for found in entities for word in (found["who"] or "").split()}))
+        people = self._people(entities)
+        named = "|".join(sorted(map(re.escape, people)))
         # An s may follow, as in the German genitive.
         again = re.compile(rf"(?<!\w)(?:{named})(?: (?:{named}))*(?=s?(?!\w))") if named else None
         out, done = [], 0
@@ -186,16 +212,13 @@ class Surrogates:
             out.append(again.sub(mention, between) if again else between)
             kind, start = ("name", found.start("who")) if found["who"] else (found.lastgroup, found.start())
             kinds.append(kind)
-            out += [text[found.start():start], self.of(kind, text[start:found.end()])]
+            new = " ".join(people[word] for word in found["who"].split(" ")) if found["who"] else self.of(kind, found[0])
+            out += [text[found.start():start], new]
             done = found.end()
         out.append(again.sub(mention, text[done:]) if again else text[done:])
         return "".join(out), kinds
 
 
-def _shape(text: str) -> str:
-    return re.sub("[0-9]", "0", re.sub("[A-Z]", "A", re.sub("[a-z]", "a", text)))
-
-
 def _filled(text: str, new: str, replaced: Callable[[str], bool]) -> str:
     chars = iter(new)
     return "".join(next(chars) if replaced(c) else c for c in text)
@@ -207,14 +230,22 @@ def check_digit(body: str) -> int:
     return -total % 10
 
 
+def iban_check(country: str, body: str) -> int:
+    """The two digits that make an account number valid."""
+    return 98 - int("".join(str(int(c, 36)) for c in f"{body}{country}00")) % 97
+
+
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with surrogates in ``text`` and the kinds of what was replaced in ``entities``.
 
-    Finds e-mail addresses, IP addresses, card and phone numbers, and names behind a title with
-    their further mentions in the text. Digits without any gap count as a phone number only
+    Finds e-mail and IP addresses, card, account and phone numbers, access keys, and names behind a
+    title with their further mentions in the text. Whoever knows ``key`` can undo the surrogates, so an
+    empty one is an error. Digits without any gap count as a phone number only
     behind ``+`` or with a leading 0. All other columns stay (one named ``entities`` is
     replaced). Texts without such data stay as they are; null stays null with no entities.
     """
+    if not key:
+        raise ValueError("surrogates need a secret key")
     docs = docs.drop("entities")
     at = docs.columns.index("text")
 
