@@ -202,24 +202,3 @@ def observation_profile(obs: DataFrame, columns: list[str]) -> DataFrame:
                                F.col(f"{c}__mean").cast("double").alias("mean_value"))
                       for c in columns])
     return row.select(F.inline(stats))
-
-
-def payload_members(obs: DataFrame, long_chars: int = 1000) -> DataFrame:
-    """Per top-level payload member: rows having it, empty objects, null values, long texts.
-
-    Members are read as raw JSON texts; string members are re-quoted to measure
-    their JSON length.
-    """
-    members = obs.select(F.explode(F.from_json("payload", "map<string, string>")).alias("member", "text"))
-    is_obj = F.coalesce(F.ltrim("text").startswith("{"), F.lit(False))
-    as_map = F.from_json(F.when(is_obj, F.col("text")), "map<string, string>")
-    null_value = is_obj & F.coalesce(F.map_contains_key(as_map, "value") & as_map["value"].isNull(),
-                                     F.lit(False))
-    is_json = is_obj | F.coalesce(F.ltrim("text").startswith("["), F.lit(False))
-    # Non-structured members come back unquoted; their JSON text is the quoted, escaped string.
-    json_len = F.when(is_json, F.length("text")).otherwise(F.length(F.to_json(F.array("text"))) - 2)
-    return (members.groupBy("member")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_if(is_obj & (F.regexp_replace("text", r"\s", "") == "{}")).alias("empty_object_rows"),
-                 F.count_if(null_value).alias("null_value_rows"),
-                 F.count_if(F.coalesce(json_len > long_chars, F.lit(False))).alias("long_rows")))

@@ -71,30 +71,40 @@ def read_layer(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
-def write_silver(spark: SparkSession, silver: DataFrame, lake: Lake) -> DataFrame:
-    """Replace silver whole, partitioned by month, and return the stored table."""
-    writers.write_table(with_month_partition(silver, "observation_date"), lake.silver, PARTITION_COL)
+def _write_month_table(df: DataFrame, date_col: str, path: str, table: str, checks: list[quality.Check], seen: dict[quality.Check, int] | None) -> None:
+    """Replace a table partitioned by month; ``seen``, where given, takes the violations counted on the way."""
+    watch = None if seen is None else quality.WriteWatch(table, checks)
+    writers.write_table(with_month_partition(df, date_col), path, PARTITION_COL, watch and watch.watched)
+    if watch:
+        seen.update(watch.counts())
+
+
+def write_silver(spark: SparkSession, silver: DataFrame, lake: Lake, seen: dict[quality.Check, int] | None = None) -> DataFrame:
+    """Replace silver whole, partitioned by month, and return the stored table.
+
+    ``seen`` takes the violations of its checks, counted while it is written.
+    """
+    _write_month_table(silver, "observation_date", lake.silver, "silver", quality.SILVER_CHECKS, seen)
     return read_layer(spark, lake.silver, SILVER_COLUMNS)
 
 
-def check_silver(silver: DataFrame) -> list[tuple[str, str, int]]:
-    return quality.evaluate_checks({"silver": silver}, quality.SILVER_CHECKS)
+def check_silver(silver: DataFrame, seen: dict[quality.Check, int] | None = None) -> list[tuple[str, str, int]]:
+    """Violations of the silver checks; those in ``seen`` need no scan."""
+    return quality.evaluate_checks({"silver": silver}, quality.SILVER_CHECKS, seen)
 
 
-def write_gold_full(spark: SparkSession, silver: DataFrame, lake: Lake) -> dict[str, DataFrame]:
+def write_gold_full(spark: SparkSession, silver: DataFrame, lake: Lake, seen: dict[quality.Check, int] | None = None) -> dict[str, DataFrame]:
     """Build the three marts in full, replacing each; the monthly marts read the stored days.
 
-    Raises ``QualityGateError`` when the lake's silver failed its latest checks.
+    ``seen`` takes the violations of their row-level checks. Raises ``QualityGateError``
+    when the lake's silver failed its latest checks.
     """
     require_passed(spark, lake, "silver")
-    station_day = marts.station_daily_rain(silver)
-    writers.write_table(with_month_partition(station_day, "observation_date"),
-                        lake.station_day, PARTITION_COL)
+    _write_month_table(marts.station_daily_rain(silver), "observation_date", lake.station_day, "station_day", quality.GOLD_CHECKS, seen)
     stored_days = read_layer(spark, lake.station_day, STATION_DAY_COLUMNS)
-    writers.write_table(with_month_partition(marts.station_monthly_precip(stored_days), "month"),
-                        lake.station_month, PARTITION_COL)
+    _write_month_table(marts.station_monthly_precip(stored_days), "month", lake.station_month, "station_month", quality.GOLD_CHECKS, seen)
     region_month = marts.region_monthly_rainy_days(marts.region_daily_rain(stored_days))
-    writers.write_table(with_month_partition(region_month, "month"), lake.region_month, PARTITION_COL)
+    _write_month_table(region_month, "month", lake.region_month, "region_month", quality.GOLD_CHECKS, seen)
     return stored_gold(spark, lake)
 
 
@@ -106,8 +116,9 @@ def stored_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     }
 
 
-def check_gold(gold: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
-    return quality.evaluate_checks(gold, quality.GOLD_CHECKS)
+def check_gold(gold: dict[str, DataFrame], seen: dict[quality.Check, int] | None = None) -> list[tuple[str, str, int]]:
+    """Violations of the gold checks; those in ``seen`` need no scan."""
+    return quality.evaluate_checks(gold, quality.GOLD_CHECKS, seen)
 
 
 def record_report(spark: SparkSession, lake: Lake, layer: str,

@@ -14,7 +14,9 @@ partitions, so every write here is safe to replay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -39,22 +41,37 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _data_files(spark: SparkSession, path: str) -> set[str]:
-    return set(spark.read.format("binaryFile").load(path).inputFiles()) if table_exists(spark, path) else set()
+# The folder of rows whose partition column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partitions(spark: SparkSession, path: str, partition_col: str) -> set[str]:
+    """The partition values that have a folder in the table at ``path``, as text."""
+    fs, p = _fs_path(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return {name.partition("=")[2] for name in names if name.startswith(f"{partition_col}=")}
 
 
-def _write_partitions(df: DataFrame, path: str, partition_col: str, mode: str) -> None:
+def _write_partitions(df: DataFrame, path: str, partition_col: str, mode: str,
+                      watch: Callable[[DataFrame], DataFrame] | None = None) -> set[str]:
     """Write ``df`` by partition, large partitions over several tasks and small ones as one file.
 
-    A write without rows leaves no file and so no schema; an empty file in the null
-    partition then keeps it, so that an empty table can be read like any other.
+    Returns the partition values written, as text. Old files go only when all new ones are
+    complete, so ``df`` may read the partitions that it replaces. A write without rows leaves no file
+    and so no schema; an empty file in the null partition then keeps it, so that an empty
+    table can be read like any other.
     """
-    spark = df.sparkSession
+    spark, written = df.sparkSession, Observation()
     new = not table_exists(spark, path)
-    (df.hint("rebalance", partition_col).write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-    if new and not _data_files(spark, path):
-        _empty_folder(df.drop(partition_col), f"{path}/{partition_col}=__HIVE_DEFAULT_PARTITION__")
+    # Observed behind the shuffle, rows are counted once even if a task is repeated.
+    dealt = df.hint("rebalance", partition_col)
+    values = F.collect_set(F.coalesce(F.col(partition_col).cast("string"), F.lit(NULL_PARTITION)))
+    ((watch(dealt) if watch else dealt).observe(written, F.array_join(values, "\n").alias("values"))
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    found = set(filter(None, written.get["values"].split("\n")))
+    if new and not found:
+        _empty_folder(df.drop(partition_col), f"{path}/{partition_col}={NULL_PARTITION}")
+    return found
 
 
 def _empty_folder(like: DataFrame, folder: str) -> None:
@@ -62,21 +79,19 @@ def _empty_folder(like: DataFrame, folder: str) -> None:
     like.limit(0).write.mode("overwrite").parquet(folder)
 
 
-def write_table(df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    """Replace the table at ``path`` whole, under any session setting. ``df`` must not read ``path``.
+def _empty_partitions(like: DataFrame, path: str, partition_col: str, values: set[str]) -> None:
+    for value in values:
+        _empty_folder(like.drop(partition_col), f"{path}/{partition_col}={value}")
 
-    A partitioned table keeps its old rows until the new ones are complete; partitions
-    that the new rows lack are emptied last.
+
+def write_table(df: DataFrame, path: str, partition_col: str, watch: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Replace the table at ``path`` whole, under any session setting.
+
+    The table keeps its old rows until the new ones are complete; partitions that the new
+    rows lack are emptied last. ``watch`` may observe the rows on their way.
     """
-    if partition_col is None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-        return
-    old = _data_files(df.sparkSession, path)
-    _write_partitions(df, path, partition_col, "overwrite")
-    if old:
-        left = old & _data_files(df.sparkSession, path)
-        for folder in {f.rsplit("/", 1)[0] for f in left}:
-            _empty_folder(df.drop(partition_col), folder)
+    old = _partitions(df.sparkSession, path, partition_col)
+    _empty_partitions(df, path, partition_col, old - _write_partitions(df, path, partition_col, "overwrite", watch))
 
 
 def read_partitions(spark: SparkSession, path: str, partition_col: str, values: list) -> DataFrame:
@@ -89,11 +104,8 @@ def read_partitions(spark: SparkSession, path: str, partition_col: str, values:
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str, values: list | tuple = ()) -> None:
     """Overwrite the partitions present in ``df`` and empty those of ``values`` that it lacks."""
-    _write_partitions(df, path, partition_col, "overwrite")
-    if values:
-        for value in set(values) - set(_distinct_values(df, partition_col)):
-            name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-            _empty_folder(df.drop(partition_col), f"{path}/{partition_col}={name}")
+    written = _write_partitions(df, path, partition_col, "overwrite")
+    _empty_partitions(df, path, partition_col, {NULL_PARTITION if v is None else str(v) for v in values} - written)
 
 
 def _distinct_values(df: DataFrame, col: str) -> list:

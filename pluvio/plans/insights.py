@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.operators import insights, marts, precipitation
+from pluvio.operators import insights, marts, payloads, precipitation
 from pluvio.plans.marts import silver_from_landing, station_days
 from pluvio.schemas import DOUBLE_COLUMNS
 from pluvio.sources import tables
@@ -43,6 +43,11 @@ def precip_without_overlap(spark: SparkSession, root: str) -> DataFrame:
     return precipitation.precip_without_overlap(tables.observations(spark, root))
 
 
+def bronze_payload_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How often each bronze column agrees with the raw properties stored beside it."""
+    return payloads.payload_audit(tables.observations(spark, root), tables.obs_changes(spark, root))
+
+
 def region_rainy_days_yoy(spark: SparkSession, root: str) -> DataFrame:
     """Regional rainy days per month against the same month a year earlier."""
     return marts.region_months_sorted(insights.region_rainy_days_yoy(_region_months(spark, root)))
@@ -100,7 +105,7 @@ def observation_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_member_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Top-level members of the raw properties text and how often they are empty or long."""
-    return insights.payload_members(tables.observations(spark, root))
+    return payloads.member_inventory(tables.observations(spark, root))
 
 
 # SQL stating the expected result, for DuckDB over the landing table `observations`.

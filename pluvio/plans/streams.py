@@ -72,8 +72,7 @@ def stream_station_hourly_rain(spark: SparkSession, root: str) -> DataFrame:
     loaded = _observations(spark, root).where(F.col("ingested_at").isNotNull())
     replay(loaded, "ingested_at", f"{base}/source",
            lambda s: jobs.hourly_rain(spark, s, sink, f"{base}/checkpoint"))
-    return sinks.read_table(spark, sink, ["station_id", "window_start", "window_end", "observations",
-                                          "raining_rows", "max_precip_mm"])
+    return jobs.hourly_counts(spark, sink)
 
 
 def stream_rain_episodes(spark: SparkSession, root: str) -> DataFrame:

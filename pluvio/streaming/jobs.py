@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.functions.time import MICROS_PER_HOUR, month_start, utc_date
+from pluvio.functions.time import MICROS_PER_HOUR, hour_start, month_start, utc_date
 from pluvio.operators import clean, feed, incremental, layers, quality, replication, writers
 from pluvio.operators.layers import PARTITION_COL
 from pluvio.operators.sequences import with_neighbour, with_running_max_before
@@ -118,39 +118,53 @@ def hourly_rain(spark: SparkSession, observations: DataFrame, sink_path: str, ch
     """Per station and UTC hour: observations, raining rows and peak amount, late rows left out.
 
     A row is too late when it was loaded more than ``lateness_hours`` after its
-    hour ended. Rows arrive in load order and are never loaded before they are
-    observed, so a watermark one hour wider than the lateness rule never drops
-    a row the rule keeps; it only lets Spark forget finished hours.
+    hour ended. Rows arrive in load order. The watermark follows the earlier of a
+    row's two times, so a row dated in the future does not move it, and is wider than
+    the lateness rule, so it never drops a row that the rule keeps; it only lets
+    Spark forget finished hours. Rows dated ahead count apart, by the hour in which
+    they were loaded; ``hourly_counts`` adds them up.
     """
     silver = clean.silver_observations(observations.where(F.col("ingested_at").isNotNull()))
     limit = F.expr(f"INTERVAL {lateness_hours} HOURS")
-    kept = (silver.withWatermark("observation_time_utc", f"{lateness_hours + 2} hours")
-            .withColumn("hour", F.window("observation_time_utc", "1 hour"))
-            .where(F.col("ingested_at") <= F.col("hour.end") + limit))
-    counts = (kept.groupBy("station_id", "hour")
+    kept = (silver.withColumn("known_at", F.least("observation_time_utc", "ingested_at"))
+            .withWatermark("known_at", f"{lateness_hours + 2} hours")
+            .withColumn("window_start", hour_start("observation_time_utc"))
+            .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+            .where(F.col("ingested_at") <= F.col("window_end") + limit))
+    counts = (kept.groupBy("station_id", "window_start", "window_end", F.window("known_at", "1 hour").alias("known"))
               .agg(F.count(F.lit(1)).alias("observations"),
                    F.count_if("is_raining").alias("raining_rows"),
                    F.max("precipitation_last_3h_mm").alias("max_precip_mm"))
-              .select("station_id", F.col("hour.start").alias("window_start"),
-                      F.col("hour.end").alias("window_end"), "observations", "raining_rows",
-                      "max_precip_mm"))
+              .withColumn("known_from", F.col("known.start")).drop("known"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert(spark, sink_path, batch, ["station_id", "window_start"], "window_start")
+        sinks.upsert(spark, sink_path, batch, ["station_id", "window_start", "known_from"], "window_start")
 
     sinks.run_to_end(counts, handle, checkpoint, output_mode="update")
 
 
+def hourly_counts(spark: SparkSession, sink_path: str) -> DataFrame:
+    """One row per station and hour from the table that ``hourly_rain`` keeps."""
+    return (spark.read.parquet(sink_path).groupBy("station_id", "window_start", "window_end")
+            .agg(F.sum("observations").alias("observations"), F.sum("raining_rows").alias("raining_rows"),
+                 F.max("max_precip_mm").alias("max_precip_mm")))
+
+
 LATEST_COLUMNS = ["observation_time", "temperature_c", "relative_humidity", "precipitation_last_3h_mm",
                   "weather_description", "is_raining"]
 
 
+# The current conditions lie in so many slots, which micro-batches fill in turn.
+SLOTS = 16
+
+
 def latest_conditions(spark: SparkSession, observations: DataFrame, sink_path: str, checkpoint: str) -> None:
     """Keep each station's newest observation; a late row never replaces a newer one.
 
-    The state holds one row per station, so it stays small however long the
-    stream runs. Each micro-batch adds the stations that it changed to the table at
-    ``sink_path`` and rewrites nothing; ``current_conditions`` reads the newest.
+    The state holds one row per station, so it stays small however long the stream
+    runs, and so does the table at ``sink_path``: a micro-batch merges the stations that it
+    changed into one slot, which never holds a station twice. ``current_conditions``
+    reads the newest of all slots.
     """
     silver = clean.silver_observations(observations).withColumnRenamed(
         "observation_time_utc", "observation_time")
@@ -159,15 +173,22 @@ def latest_conditions(spark: SparkSession, observations: DataFrame, sink_path: s
               .select("station_id", *[F.col(f"r.{c}").alias(c) for c in LATEST_COLUMNS]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        writers.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), sink_path, "batch_id")
+        slot, changed = batch_id % SLOTS, batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if writers.table_exists(spark, sink_path):
+            changed = changed.unionByName(writers.read_partitions(spark, sink_path, "slot", [slot]).drop("slot"))
+        writers.replace_partitions(writers.cut_lineage(_newest(changed)).withColumn("slot", F.lit(slot)), sink_path, "slot")
 
     sinks.run_to_end(latest, handle, checkpoint, output_mode="update")
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*LATEST_COLUMNS, "batch_id"), F.struct("observation_time", "batch_id")).alias("r")
+    return rows.groupBy("station_id").agg(newest).select("station_id", "r.*")
+
+
 def current_conditions(spark: SparkSession, sink_path: str) -> DataFrame:
     """Each station's newest observation in the table that ``latest_conditions`` keeps."""
-    newest = F.max_by(F.struct(*LATEST_COLUMNS), F.struct("observation_time", "batch_id")).alias("r")
-    return spark.read.parquet(sink_path).groupBy("station_id").agg(newest).select("station_id", "r.*")
+    return _newest(spark.read.parquet(sink_path)).drop("batch_id")
 
 
 def feed_health(spark: SparkSession, documents: DataFrame, sink_path: str, checkpoint: str) -> None:

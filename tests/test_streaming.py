@@ -132,3 +132,26 @@ def test_marts_follow_changes_through_a_shut_gate_and_a_deleted_month(spark, scr
     assert change(3, "D", mar, 0.0) == ({1: 1.0, 3: 3.0}, [1, 3], [1, 3])
     # Once the row is whole, gold takes all that it missed; March has no rows left.
     assert change(4, "U", apr, 5.0) == ({1: 1.0, 4: 5.0}, [1, 4], [1, 4])
+
+
+def test_a_row_dated_in_the_future_costs_no_later_hour(spark, scratch):
+    h, ahead = dt.timedelta(hours=1), T0 + dt.timedelta(days=30)
+    rows = [[("A", T0, 1.0, "Rain", T0), ("A", ahead, 2.0, "Rain", T0)], [("A", T0 + h, 1.0, "Rain", T0 + h), ("A", ahead, 3.0, "Clear", T0 + h)],
+            [("A", ahead, 0.0, "Clear", ahead)]]
+    for i, batch in enumerate(rows):
+        land(spark, obs_rows(spark, batch), f"{scratch}/src", i)
+        jobs.hourly_rain(spark, stream(spark, f"{scratch}/src"), f"{scratch}/hourly", f"{scratch}/ck")
+    found = jobs.hourly_counts(spark, f"{scratch}/hourly").orderBy("window_start").collect()
+    assert [tuple(r)[1:] for r in found] == [(T0, T0 + h, 1, 1, 1.0), (T0 + h, T0 + 2 * h, 1, 1, 1.0), (ahead, ahead + h, 3, 2, 3.0)]
+
+
+def test_current_conditions_stay_small_over_many_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "SLOTS", 2)
+    for i in range(5):
+        t = T0 + dt.timedelta(hours=i)
+        land(spark, obs_rows(spark, [("A", t, float(i), None, t), (f"B{i}", t, 1.0, None, t)]), f"{scratch}/src", i)
+    jobs.latest_conditions(spark, stream(spark, f"{scratch}/src"), f"{scratch}/latest", f"{scratch}/ck")
+    found = {r.station_id: r.precipitation_last_3h_mm for r in jobs.current_conditions(spark, f"{scratch}/latest").collect()}
+    assert found == {"A": 4.0} | {f"B{i}": 1.0 for i in range(5)}
+    # Station A stands once in each slot, not once for every batch.
+    assert spark.read.parquet(f"{scratch}/latest").count() == 7
