@@ -1,9 +1,10 @@
 """Scoring toxic texts with a weighted finite-state grammar.
 
-Small transducers read the words of a clause side by side: one looks for insults, one for
-threats, one for a person addressed, one for negation and one for reported speech. Composed,
-they give each clause with an insult or threat a reading (such as "an insult, aimed at
-someone, not denied") and the weight of its words. Only the matched clauses of a text count.
+Words become symbols: an insult, a threat, a target, a negation, a report or anything else. One
+transducer each marks insults and threats near a target, a negation or a report, and passes the
+symbols on. The three are composed into one that reads a clause forwards, for what stands before a
+word, and another that reads it backwards, for what follows. So each insult or threat gets a reading
+(such as "an insult, aimed at someone, not denied"). Only the matched clauses of a text count.
 
 The words and stems that insult, their weights and the weight of each reading are learnt from
 a bounded sample of labelled texts.
@@ -44,17 +45,56 @@ _CLAUSE_END = re.compile(r"[.!?;:\n]")
 READINGS = [(what, aimed, how) for what in ("insult", "threat") for aimed in (False, True) for how in ("said", "denied", "reported")]
 
 
-class Transducer:
-    """Moves from ``off`` to ``on`` at a word of its class; ``off`` again after ``reach`` other words."""
+# A word's class and what is known of its surroundings.
+Symbol = tuple[str, frozenset[str]]
+KINDS = {word: kind for kind, words in (("threat", THREATS), ("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS)) for word in words}
 
-    def __init__(self, words: frozenset[str], reach: int):
-        self.words, self.reach = words, reach
 
-    def step(self, state: int, word: str) -> int:
-        return self.reach if word in self.words else max(0, state - 1)
+@dataclass(frozen=True)
+class Near:
+    """A transducer that adds ``mark`` to insults and threats up to ``reach`` words behind one of class ``kind``."""
 
+    kind: str
+    mark: str
+    reach: int
+    start = 0
 
-_AIM, _DENY, _REPORT = Transducer(TARGETS, 6), Transducer(NEGATIONS, 3), Transducer(REPORTS, 8)
+    def step(self, state: int, symbol: Symbol) -> tuple[int, Symbol]:
+        kind, marks = symbol
+        if kind == self.kind:
+            return self.reach, symbol
+        return max(0, state - 1), (kind, marks | {self.mark} if state and kind in ("insult", "threat") else marks)
+
+
+class Composed:
+    """Two transducers as one: the second reads what the first writes. Steps are remembered."""
+
+    def __init__(self, first: Near | Composed, second: Near):
+        self.first, self.second, self.start = first, second, (first.start, second.start)
+        self.steps: dict = {}
+
+    def step(self, state: tuple, symbol: Symbol) -> tuple[tuple, Symbol]:
+        if (state, symbol) not in self.steps:
+            one, between = self.first.step(state[0], symbol)
+            two, out = self.second.step(state[1], between)
+            self.steps[state, symbol] = (one, two), out
+        return self.steps[state, symbol]
+
+    def read(self, symbols: list[Symbol]) -> list[Symbol]:
+        state, out = self.start, []
+        for symbol in symbols:
+            state, symbol = self.step(state, symbol)
+            out.append(symbol)
+        return out
+
+
+BEFORE = Composed(Composed(Near("target", "aimed", 5), Near("negation", "denied", 2)), Near("report", "reported", 7))
+AFTER = Composed(Composed(Near("target", "aimed", 4), Near("negation", "denied", 2)), Near("report", "reported", 4))
+
+
+def readings(kinds: list[str]) -> list[Symbol]:
+    """The word classes of a clause with what stands on both sides of each."""
+    return AFTER.read(BEFORE.read([(kind, frozenset()) for kind in kinds])[::-1])[::-1]
 
 
 @dataclass
@@ -96,14 +136,13 @@ class Grammar:
         """The weight of matched clauses by reading, damped so that repeats add ever less."""
         total = np.zeros(len(READINGS))
         for clause in self.clauses(text.lower()):
-            aim = deny = report = 0
-            for word in _WORD.findall(clause):
-                aim, deny, report = _AIM.step(aim, word), _DENY.step(deny, word), _REPORT.step(report, word)
-                how = "reported" if report else "denied" if deny else "said"
-                if weight := self.weight(word):
-                    total[READINGS.index(("insult", aim > 0, how))] += weight
-                elif word in THREATS:
-                    total[READINGS.index(("threat", aim > 0, how))] += 1
+            words = _WORD.findall(clause)
+            weights = [0.0 if word in KINDS else self.weight(word) for word in words]
+            kinds = ["insult" if weight else KINDS.get(word, "other") for word, weight in zip(words, weights)]
+            for (kind, marks), weight in zip(readings(kinds), weights):
+                if kind in ("insult", "threat"):
+                    how = "reported" if "reported" in marks else "denied" if "denied" in marks else "said"
+                    total[READINGS.index((kind, "aimed" in marks, how))] += weight or 1
         return np.log1p(total)
 
     def score(self, text: str) -> float:
