@@ -10,17 +10,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pluvio.functions.time import timestamp_literal, utc_date
 from pluvio.operators import replication, writers
-from pluvio.schemas import KEY, OBSERVATION_COLUMNS
+from pluvio.schemas import KEY, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 
 LOG_SCHEMA = ("run_date date, start_position bigint, end_position bigint, changes_read bigint, keys_added bigint, "
               "keys_removed bigint, bronze_rows bigint")
 
 
+VERSION_SCHEMA = T.StructType([*OBSERVATION_SCHEMA, T.StructField("_seq", T.LongType()), T.StructField("_op", T.StringType()),
+                               T.StructField("run", T.IntegerType())])
+
+
 class ReplicationRuns:
     """Bronze versions and the run log under ``folder``.
 
@@ -41,39 +46,41 @@ class ReplicationRuns:
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def _store(self, versions: DataFrame, run: int) -> None:
-        (replication.with_partition(versions).hint("rebalance", replication.PARTITION_COL).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy(replication.PARTITION_COL).parquet(f"{self.versions}/run={run}"))
+        versions.write.mode("overwrite").parquet(f"{self.versions}/run={run}")
+
+    def _versions(self) -> DataFrame:
+        return self.spark.read.schema(VERSION_SCHEMA).parquet(self.versions)
 
     def finished_versions(self, run: int) -> DataFrame:
         """All versions stored by the runs up to ``run``."""
-        return self.spark.read.parquet(self.versions).where(F.col("run") <= run)
+        return self._versions().where(F.col("run") <= run)
 
     def seed(self, snapshot: DataFrame) -> None:
         """Start bronze from ``snapshot``, unless that was done before."""
         if self._last() is None:
-            self._store(replication.snapshot_versions(snapshot), 0)
+            # Files by time, so that readers of some months skip the others.
+            self._store(replication.snapshot_versions(snapshot).repartitionByRange("observation_time"), 0)
             self._finish(None, 0, 0, 0, 0, 0, self.finished_versions(0).select(*KEY).distinct().count())
 
-    def run(self, changes: DataFrame, date: dt.date) -> None:
-        """Apply the changes committed on ``date`` (UTC), each once, from the stored position on."""
+    def run(self, changes: DataFrame, date: dt.date) -> int:
+        """Apply the changes committed on ``date`` (UTC), each once, from the stored position on; gives the run's number."""
         last = self._last()
         if last.run_date is not None and last.run_date >= date:
-            return
+            return _number(date)
         start = timestamp_literal(date), timestamp_literal(date + dt.timedelta(days=1))
         todays = changes.where((F.col("_commit_ts") >= start[0]) & (F.col("_commit_ts") < start[1]))
         known, run = _number(last.run_date), _number(date)
         self._store(replication.latest_versions(replication.change_versions(todays)), run)
-        read, newest = todays.agg(F.count_distinct("_seq"), F.max("_seq")).first()
-        added, removed = self._net_keys(known, run)
+        times = F.col("observation_time")
+        read, newest, *span = todays.agg(F.count_distinct("_seq"), F.max("_seq"), F.unix_micros(F.min(times)), F.unix_micros(F.max(times))).first()
+        added, removed = self._net_keys(known, run, times.between(*[F.timestamp_micros(F.lit(t)) for t in span]))
         position = max(last.end_position, newest or 0)
         self._finish(date, last.end_position, position, read, added, removed, last.bronze_rows + added - removed)
+        return run
 
-    def _net_keys(self, known: int, run: int) -> tuple[int, int]:
-        """How many keys the versions of ``run`` add to bronze and remove from it."""
-        stored = self.spark.read.parquet(self.versions).select(*KEY, "_seq", "_op", "run", replication.PARTITION_COL)
-        new = stored.where(F.col("run") == run)
-        months = [r[0] for r in new.select(replication.PARTITION_COL).distinct().collect()]
-        both = new.unionByName(stored.where((F.col("run") <= known) & F.col(replication.PARTITION_COL).isin(months)))
+    def _net_keys(self, known: int, run: int, near: Column) -> tuple[int, int]:
+        """How many keys the versions of ``run``, all ``near``, add to bronze and remove from it."""
+        both = self._versions().where(((F.col("run") <= known) | (F.col("run") == run)) & near)
         old, alive = F.col("run") <= known, F.coalesce(F.col("_op") != "D", F.lit(True))
         keys = both.groupBy(*KEY).agg(
             F.bool_or(~old).alias("touched"),

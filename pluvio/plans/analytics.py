@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.functions.time import MICROS_PER_HOUR
-from pluvio.operators import approx, cooccurrence, learning
+from pluvio.functions.time import MICROS_PER_HOUR, month_start
+from pluvio.operators import approx, cooccurrence, forecast_training, learning, writers
 from pluvio.operators.marts import SILVER_SQL
 from pluvio.operators.order_stats import nearest_rank_percentiles
 from pluvio.plans.marts import silver_from_landing, station_days
+from pluvio.session import run_dir
 from pluvio.sources import tables
 
 LATE_MINUTES = 1440.0
@@ -20,6 +21,14 @@ def approx_distinct_station_days(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_distinct_station_days(tables.observations(spark, root))
 
 
+def next_day_rain_training(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """The stored table that trains next-day rain forecasts, with what was known before each day began."""
+    path = f"{(lake_root or run_dir(spark, 'training')).rstrip('/')}/GOLD/next_day_rain"
+    rows = forecast_training.next_day_rain_training(tables.observations(spark, root))
+    writers.write_table(rows.withColumn("month", month_start("forecast_date")), path, "month")
+    return spark.read.parquet(path).drop("month")
+
+
 def approx_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median and 90th percentile of temperature per station and month."""
     return approx.approx_temperature_quantiles(tables.observations(spark, root))
