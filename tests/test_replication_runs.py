@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pluvio.operators import replication
+from pluvio.operators.mart_feed import MartFeed
 from pluvio.operators.replication_runs import ReplicationRuns, commit_dates
 from pluvio.schemas import CHANGE_COLUMNS, OBSERVATION_COLUMNS
 from tests.helpers import rows
@@ -42,3 +43,20 @@ def test_runs_change_bronze_once(spark, scratch):
             runs.seed(snapshot)
             assert rows(runs.log().where("run_date is not null")) == expected[:k + 1]
     assert rows(runs.bronze()) == rows(replication.apply_hard_deletes(snapshot, feed).select(*OBSERVATION_COLUMNS))
+
+
+def test_the_mart_feed_gives_the_mart_after_every_run(spark, scratch):
+    feed, snapshot = changes(spark), obs_rows(spark, [("A", JAN, 1.0, None, None), ("A", MAR, 2.0, None, None)])
+    runs = ReplicationRuns(spark, f"{scratch}/runs")
+    marts = MartFeed(runs, f"{scratch}/feed")
+    runs.seed(snapshot)
+    marts.publish(0)
+    for day in DAYS:
+        for _ in range(2):
+            marts.publish(runs.run(feed, day))
+    january, march = dt.date(2024, 1, 1), dt.date(2024, 3, 1)
+    # The last run deletes B's row and brings it back with another amount.
+    assert rows(marts.rows().where("run > 0").drop("run")) == sorted([
+        (DAYS[0], "A", january, "changed", 5.0, 1, 1), (DAYS[0], "B", january, "added", 1.0, 1, 1),
+        (DAYS[1], "A", march, "removed", None, None, None), (DAYS[2], "B", january, "changed", 2.0, 1, 1)], key=str)
+    assert rows(marts.mart(99999999)) == [("A", january, 5.0, 1, 1), ("B", january, 2.0, 1, 1)]
