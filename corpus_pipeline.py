@@ -38,7 +38,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with made-up data in place of personal data."""
-    out = surrogates.replace_personal_data(docs, SURROGATE_KEY).select(docs.columns)
+    # The operator lists what it found as ``entities``; a column of that name steps aside under a longer name than any.
+    aside = f"own {max(docs.columns, key=len)}"
+    found = surrogates.replace_personal_data(docs.withColumnRenamed("entities", aside), SURROGATE_KEY)
+    out = found.drop("entities").withColumnRenamed(aside, "entities").select(docs.columns)
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
 
 
