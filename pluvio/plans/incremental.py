@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions.time import month_start, utc_date
-from pluvio.operators import clean, incremental, layers, marts, writers
+from pluvio.operators import clean, incremental, layers, marts, restatement, writers
 from pluvio.operators import marts as marts_sql
 from pluvio.operators.layers import PARTITION_COL, Lake
 from pluvio.schemas import KEY, OBSERVATION_COLUMNS, STATION_DAY_COLUMNS
@@ -161,6 +161,16 @@ def insert_if_absent(spark: SparkSession, root: str, lake_root: str | None = Non
     return read_landing(spark, landing)
 
 
+def restate_gold_from_feed(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Station days that change once landing takes over the values that later feed documents corrected."""
+    lake = Lake(lake_root or run_dir(spark, "restate"))
+    landing, obs = lake.path("landing", "observations"), tables.observations(spark, root)
+    seed_landing(spark, obs, landing)
+    days = marts.station_daily_rain(clean.silver_observations(obs))
+    writers.write_table(layers.with_month_partition(days, "observation_date"), lake.station_day, PARTITION_COL)
+    return restatement.restate_from_feed(spark, tables.feed_polls(spark, root), landing, lake)
+
+
 # SQL stating the expected result, for DuckDB over `observations` and `obs_changes`.
 INSERT_IF_ABSENT_SQL = f"""
 SELECT {", ".join(OBSERVATION_COLUMNS)} FROM observations

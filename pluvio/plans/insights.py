@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.operators import insights, marts, payloads, precipitation
+from pluvio.operators import gauge_check, insights, marts, payloads, precipitation
 from pluvio.plans.marts import silver_from_landing, station_days
 from pluvio.schemas import DOUBLE_COLUMNS
 from pluvio.sources import tables
@@ -48,6 +48,11 @@ def bronze_payload_audit(spark: SparkSession, root: str) -> DataFrame:
     return payloads.payload_audit(tables.observations(spark, root), tables.obs_changes(spark, root))
 
 
+def rain_gauge_check(spark: SparkSession, root: str) -> DataFrame:
+    """How often each station disagrees about rain with the nearest stations reporting that day."""
+    return gauge_check.gauge_check(tables.observations(spark, root), tables.stations(spark, root))
+
+
 def region_rainy_days_yoy(spark: SparkSession, root: str) -> DataFrame:
     """Regional rainy days per month against the same month a year earlier."""
     return marts.region_months_sorted(insights.region_rainy_days_yoy(_region_months(spark, root)))
