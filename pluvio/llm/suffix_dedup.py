@@ -1,10 +1,16 @@
 """Removing byte strings that an earlier document already has, by prefix-free parsing.
 
-The smallest rolling hash of each window triggers a cut, so equal strings are parsed into
-equal phrases wherever they stand. A phrase travels with the bytes that its last windows
-reach into. Each bucket keeps a dictionary of distinct phrases with the documents that the
-parse finds them in; only where different phrases share a trigger does it sort the
-dictionary's suffixes, which brings equal strings together in suffix order.
+Triggers cut the texts into phrases: in every window, the gram with the smallest rolling hash is one, so
+equal strings are cut alike wherever they stand. A phrase runs up to the end of a trigger and holds none
+before it, so no phrase suffix is the beginning of another one with the same trigger. That is why two small
+orders are enough to put all strings around a trigger into corpus order:
+
+- the suffixes of the dictionary, which holds each distinct phrase once, however often it is repeated,
+- the suffixes of the parse, which are what follows each phrase in its text.
+
+A string is a phrase suffix and the beginning of what follows. Strings are equal if they have the same
+suffix and stand next to each other in the parse's order, with enough bytes in common. The strings of each
+trigger meet in one bucket, so Spark orders the corpus trigger by trigger and no task needs it whole.
 """
 
 from __future__ import annotations
@@ -15,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pluvio.llm.pieces import Elements, Shape, covered_ranges, merged_ranges, with_ranges
+from pluvio.llm.pieces import Elements, Shape, covered_ranges, merged_ranges, running, windows_within, with_ranges
 from pluvio.llm.substring_dedup import first_owner
 from pluvio.llm.text import eights, text_bytes
 
@@ -34,35 +40,81 @@ def _ranks(keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def suffix_ranks(data: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
-    """Where the suffixes from ``at`` on stand in suffix order by their first ``width`` bytes.
+def dictionary_ranks(text: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    """Where the suffix from each byte of ``text`` up to its phrase's end stands in suffix order.
 
-    Equal ones share a rank. Ranks by eight bytes are multiplied: as many neighbouring ranks as
-    fit in 64 bits make a key for so many times the bytes. Only the last keys are limited to
-    ``at``. Zeros follow the end of ``data``.
+    ``ends`` holds the end of the phrase for each byte; one spare byte follows every phrase. No phrase is
+    longer than ``width``. Ranks by eight bytes are joined: as many following ranks as fit in 64 bits
+    order so many times the bytes.
     """
-    keys, span = eights(data)[:-1].byteswap(), min(8, width)
-    keys >>= np.uint64(64 - 8 * span)
-    if span == width:
-        return _ranks(keys[at])
+    places = np.arange(len(text))
+    beyond = np.maximum(8 - (ends - places), 0).astype(np.uint64) * np.uint64(8)
+    keys, span = eights(text)[:-1].byteswap(), 8
+    # A shift by all 64 bits is undefined, so the spare bytes are set apart.
+    keys = keys >> np.minimum(beyond, np.uint64(56)) << np.minimum(beyond, np.uint64(56))
     while True:
         ranks = _ranks(keys) + np.uint64(1)
+        ranks[places == ends] = 0
+        if span >= width:
+            return ranks
         bits = int(ranks.max()).bit_length()
-        steps = np.minimum(np.arange(64 // bits) * span, width - span)
-        last = int(steps[-1]) == width - span
-        ranks = np.concatenate([ranks, np.zeros(int(steps[-1]), np.uint64)])
-        places = at if last else np.arange(len(data))
-        keys = np.zeros(len(places), np.uint64)
-        for step in np.unique(steps).tolist():
-            keys = keys << np.uint64(bits) | ranks[places + step]
-        if last:
-            return _ranks(keys)
-        span += int(steps[-1])
-
-
-def _match(width: int):
+        keys = np.zeros(len(text), np.uint64)
+        for step in range(min(64 // bits, -(-width // span))):
+            keys = keys << np.uint64(bits) | ranks[np.minimum(places + step * span, ends)]
+        span *= 64 // bits
+
+
+def parse_order(data: np.ndarray, after: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of what follows each place, and how many bytes each has in common with the one before it."""
+    view = eights(data)
+    blocks = [view[np.minimum(after + at, len(data))].byteswap() for at in range(0, depth, 8)] or [np.zeros(len(after), np.uint64)]
+    order = np.lexsort(blocks[::-1])
+    common, same = np.zeros(len(after), np.int64), np.ones(len(after), dtype=bool)
+    same[:1] = False
+    for block in blocks:
+        differ = np.zeros(len(after), np.uint64)
+        differ[1:] = block[order][1:] ^ block[order][:-1]
+        for shift in range(56, -8, -8):
+            same &= differ >> np.uint64(shift) == 0
+            common += same
+    return order, common
+
+
+def _match(width: int, gram: int):
     def match(data: np.ndarray, unit: Elements, at: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        return first_owner(suffix_ranks(data, at, width), docs)
+        if not len(at):
+            return docs
+        # All windows of a piece have the same smallest gram. Its places are the triggers.
+        first, size = unit.offsets[:-1], np.diff(unit.offsets) - gram + 1
+        key = np.minimum.reduceat(unit.grams, np.stack([first, first + size], axis=1).ravel()[:-1])[::2]
+        inside, _ = windows_within(unit.offsets, gram)
+        triggers = inside[unit.grams[inside] == np.repeat(key, size)]
+
+        # A phrase runs from the first window that meets a trigger up to the trigger's end.
+        met = np.searchsorted(triggers, at)
+        head = np.flatnonzero(np.diff(met, prepend=-1))
+        phrase = np.repeat(np.arange(len(head)), np.diff(np.append(head, len(at))))
+        begin, last = at[head], triggers[met[head]]
+        _, entry, entry_of = np.unique(running(unit.grams)(begin, last + 1), return_index=True, return_inverse=True)
+        length = last[entry] + gram - begin[entry]
+        starts = np.cumsum(length + 1) - (length + 1)
+        source = np.arange(int(length.sum()) + len(length)) + np.repeat(begin[entry] - starts, length + 1)
+        text = data[np.minimum(source, len(data) - 1)]
+        ranks = dictionary_ranks(text, np.repeat(starts + length, length + 1), width)
+        suffix = ranks[starts[entry_of[phrase]] + at - begin[phrase]]
+
+        # What a window still needs behind its phrase tells how far the parse has to agree.
+        order, common = parse_order(data, last + gram, width - gram)
+        need = (at + width - last[phrase] - gram).astype(np.uint16)
+        by_need = np.argsort(need, kind="stable")
+        bounds = np.searchsorted(need[by_need], np.arange(width - gram + 2))
+        follows, place, classes = np.empty(len(at), np.uint64), np.empty(len(order), np.int64), 0
+        for depth, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])):
+            if low < high:
+                place[order] = np.cumsum(common < depth) + classes
+                follows[by_need[low:high]] = place[phrase[by_need[low:high]]]
+                classes += len(order) + 1
+        return first_owner(suffix * np.uint64(classes + 1) + follows, docs)
 
     return match
 
@@ -79,7 +131,8 @@ def drop_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, trigger: in
     A null text is empty. Rows that repeat a ``doc_id`` count as one document and get the
     same result. A row without ``doc_id`` is returned whole and compared with none.
     """
-    ranges = covered_ranges(docs, Shape("bytes", window, min(trigger, window)), _match(window))
+    shape = Shape("bytes", window, min(trigger, window))
+    ranges = covered_ranges(docs, shape, _match(shape.width, shape.gram))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
