@@ -1,34 +1,50 @@
-"""Station pairs that rain on the same days, as sparse matrix products.
+"""Station pairs that rain on the same days, counted block by block.
 
-With O the station x day matrix of observed days and R that of rainy days
-(R is inside O), for stations a and b:
-
-- shared days          = (O Oᵀ)[a, b]
-- both rainy           = (R Rᵀ)[a, b]
-- either rainy, shared = (R Oᵀ)[a, b] + (R Oᵀ)[b, a] - (R Rᵀ)[a, b]
-
-The products run as Spark's distributed block matrix multiplication: blocks of
-stations are multiplied against each other, so no per-day list of station
-pairs is ever emitted and a busy day costs no more than a quiet one.
+Stations are dealt into blocks of a fixed size, each with the days that it observed and those on which it
+rained. Two blocks meet in one task as 0/1 matrices of stations and days, whose products count the days
+that any two stations share. So no list of station pairs per day is ever made, a busy day costs no more
+than a quiet one, and a task's memory depends on the block size alone.
 """
 
 from __future__ import annotations
 
-from pyspark.mllib.linalg.distributed import CoordinateMatrix, MatrixEntry
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK = 1024
+BLOCK = 512
+
+PAIRS = "station_a string, station_b string, shared_days bigint, both_rainy bigint, either_rainy bigint, jaccard double"
 
 
-def _matrix(cells: DataFrame, n_rows: int, n_cols: int, block: int):
-    entries = cells.rdd.map(lambda r: MatrixEntry(r[0], r[1], 1.0))
-    return CoordinateMatrix(entries, n_rows, n_cols).toBlockMatrix(block, block).cache()
+def _matrix(lists: pd.Series, days: np.ndarray) -> np.ndarray:
+    """One row per station and one column per day, with a 1 where the station's list has the day."""
+    out = np.zeros((len(lists), len(days)), dtype=np.float32)
+    out[np.repeat(np.arange(len(lists)), lists.map(len)), np.searchsorted(days, np.concatenate(lists.to_list()))] = 1
+    return out
 
 
-def _entries(matrix, name: str, spark) -> DataFrame:
-    rows = matrix.toCoordinateMatrix().entries.map(lambda e: (int(e.i), int(e.j), float(e.value)))
-    return spark.createDataFrame(rows, f"a long, b long, {name} double")
+def _compare(stations: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of stations from two blocks, or from one block if it meets itself."""
+    days = np.unique(np.concatenate(stations["observed"].to_list()))
+    observed, rainy = _matrix(stations["observed"], days), _matrix(stations["rainy"], days)
+    names, first = stations["station_id"].to_numpy(), (stations["block"] == stations["low"]).to_numpy()
+    alone = stations["low"].iat[0] == stations["high"].iat[0]
+    left = np.flatnonzero(first)
+    right = left if alone else np.flatnonzero(~first)
+    both = rainy[left] @ rainy[right].T
+    shared = observed[left] @ observed[right].T
+    either = rainy[left] @ observed[right].T + observed[left] @ rainy[right].T - both
+    a, b = np.nonzero(both)
+    if alone:
+        a, b = a[a < b], b[a < b]
+    both, shared, either = both[a, b], shared[a, b], either[a, b]
+    one, other = names[left[a]], names[right[b]]
+    ordered = one < other
+    return pd.DataFrame({"station_a": np.where(ordered, one, other), "station_b": np.where(ordered, other, one),
+                         "shared_days": shared.astype(np.int64), "both_rainy": both.astype(np.int64),
+                         "either_rainy": either.astype(np.int64), "jaccard": both.astype(np.float64) / either})
 
 
 def rain_cooccurrence(station_days: DataFrame, block: int = BLOCK) -> DataFrame:
@@ -37,34 +53,11 @@ def rain_cooccurrence(station_days: DataFrame, block: int = BLOCK) -> DataFrame:
     ``station_days`` holds (station_id, observation_date, rainy) with one row
     per station and day.
     """
-    spark = station_days.sparkSession
-    ids = (station_days.select("station_id").distinct().rdd.map(lambda r: r[0])
-           .sortBy(lambda s: s).zipWithIndex().toDF(["station_id", "idx"]))
-    days = station_days.select(F.unix_date("observation_date").alias("day")).distinct()
-    bounds = days.agg(F.min("day"), F.max("day")).first()
-    n_stations = ids.count()
-    if n_stations < 2 or bounds[0] is None:
-        return spark.createDataFrame([], "station_a string, station_b string, shared_days bigint, "
-                                         "both_rainy bigint, either_rainy bigint, jaccard double")
-    first_day, n_days = bounds[0], bounds[1] - bounds[0] + 1
-    cells = station_days.join(ids, "station_id").select(
-        "idx", (F.unix_date("observation_date") - F.lit(first_day)).alias("col"), "rainy")
-    observed = _matrix(cells.select("idx", "col"), n_stations, n_days, block)
-    rainy = _matrix(cells.where("rainy").select("idx", "col"), n_stations, n_days, block)
-    both = rainy.multiply(rainy.transpose())
-    rain_obs = rainy.multiply(observed.transpose())
-    shared = observed.multiply(observed.transpose())
-    either = rain_obs.add(rain_obs.transpose()).subtract(both)
-    pairs = (_entries(both, "both", spark).where("a < b AND both >= 1")
-             .join(_entries(shared, "shared", spark), ["a", "b"])
-             .join(_entries(either, "either", spark), ["a", "b"]))
-    name_a = ids.select(F.col("idx").alias("a"), F.col("station_id").alias("station_a"))
-    name_b = ids.select(F.col("idx").alias("b"), F.col("station_id").alias("station_b"))
-    named = pairs.join(name_a, "a").join(name_b, "b")
-    # Indices follow the sorted ids, so a < b is byte order of the ids.
-    return named.select(
-        "station_a", "station_b",
-        F.round("shared").cast("bigint").alias("shared_days"),
-        F.round("both").cast("bigint").alias("both_rainy"),
-        F.round("either").cast("bigint").alias("either_rainy"),
-        (F.round("both") / F.round("either")).alias("jaccard"))
+    day = F.unix_date("observation_date")
+    stations = station_days.groupBy("station_id").agg(
+        F.collect_list(day).alias("observed"), F.collect_list(F.when(F.col("rainy"), day)).alias("rainy"))
+    blocks = max(1, -(-station_days.agg(F.count_distinct("station_id")).first()[0] // block))
+    own = stations.withColumn("block", F.pmod(F.xxhash64("station_id"), F.lit(blocks)))
+    meeting = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
+        "station_id", "observed", "rainy", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return meeting.groupBy("low", "high").applyInPandas(_compare, PAIRS)

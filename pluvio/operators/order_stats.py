@@ -1,54 +1,35 @@
 """Exact nearest-rank percentiles per group without gathering a group in one task.
 
-``percentile_disc`` keeps a group's values in one task, which fails for a hot
-group. Here the values are sorted globally by (group, value) with a range
-partitioned sort, which splits a hot group over many partitions. Each row gets
-its global rank from its position inside its partition plus the row count of
-all earlier partitions (one small number per partition). Per group, the
-nearest-rank position for percentile p is ``ceil(p * n)`` counted from the
-group's first rank, and the values at those ranks are fetched with an
-equi-join on the rank.
+``percentile_disc`` keeps a group's values in one task, which fails for a hot group. Here values are
+counted in bins first, which are reduced before they are shuffled. Running totals over a group's bins tell
+which bin holds the wanted rank and how far into it; only the values of those bins are then looked at,
+each distinct one once with its count.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from pluvio.operators.writers import cut_lineage
 
-_ID_BITS = 33
+def nearest_rank_percentiles(df: DataFrame, key: str, value: str, percents: dict[str, int], bin_width: float = 1.0) -> DataFrame:
+    """Per ``key``: the nearest-rank percentile for each name in ``percents``.
 
-
-def nearest_rank_percentiles(df: DataFrame, key: str, value: str, percents: dict[str, int]) -> DataFrame:
-    """Per ``key``: ``n`` and, for each name in ``percents``, the nearest-rank percentile.
-
-    ``percents`` maps output names to whole percentages, e.g. {"p95": 95}; the
-    result is the smallest value with at least that share of values at or
-    below it. Null values are ignored; groups without values are absent.
+    ``percents`` maps output names to whole percentages, e.g. {"p95": 95}; the result is the smallest
+    value with at least that share of values at or below it. Null values are ignored; groups without
+    values are absent. ``bin_width`` changes how the work is split, never the result.
     """
-    spark = df.sparkSession
-    values = df.select(key, value).where(F.col(value).isNotNull())
-    ordered = values.orderBy(key, value).select(
-        key, value, F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_id"))
-    ordered = cut_lineage(ordered)
-    sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size")).collect()
-    offsets, running = [], 0
-    for row in sorted(sizes, key=lambda r: r["_pid"]):
-        offsets.append((row["_pid"], running))
-        running += row["_size"]
-    offset_df = spark.createDataFrame(offsets, "_pid int, _offset bigint")
-    local = F.col("_id") - F.shiftleft(F.col("_pid").cast("bigint"), _ID_BITS)
-    ranked = (ordered.join(F.broadcast(offset_df), "_pid")
-              .select(key, value, (F.col("_offset") + local).alias("_rank")))
-    groups = ranked.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min("_rank").alias("_start"))
-    targets = groups.select(
-        key, "n",
-        *[(F.col("_start") + F.floor((F.col("n") * pct + 99) / 100) - 1).alias(f"_r_{name}")
-          for name, pct in percents.items()])
-    out = targets
-    for name in percents:
-        picked = ranked.select(F.col("_rank").alias(f"_r_{name}"), F.col(value).alias(name))
-        out = out.join(picked, f"_r_{name}", "left").drop(f"_r_{name}")
-    return out
+    values = df.select(key, F.col(value).alias("_value"), F.floor(F.col(value) / bin_width).alias("_bin")).where("_value is not null")
+    group = Window.partitionBy(key)
+    bins = (values.groupBy(key, "_bin").agg(F.count(F.lit(1)).alias("_rows"))
+            .withColumns({"_total": F.sum("_rows").over(group), "_upto": F.sum("_rows").over(group.orderBy("_bin"))}))
+    ranks = F.array(*[F.struct(F.lit(name).alias("_name"), F.floor((F.col("_total") * pct + 99) / 100).alias("_rank"))
+                      for name, pct in percents.items()])
+    wanted = (bins.select(key, "_bin", "_rows", "_upto", F.inline(ranks))
+              .where((F.col("_rank") <= F.col("_upto")) & (F.col("_rank") > F.col("_upto") - F.col("_rows")))
+              .select(key, "_bin", "_name", (F.col("_rank") - F.col("_upto") + F.col("_rows")).alias("_rank")))
+    within = Window.partitionBy(key, "_name").orderBy("_value")
+    reached = (values.join(wanted, [key, "_bin"]).groupBy(key, "_name", "_rank", "_value").agg(F.count(F.lit(1)).alias("_rows"))
+               .withColumn("_upto", F.sum("_rows").over(within)).where(F.col("_upto") >= F.col("_rank")))
+    return reached.groupBy(key).agg(*[F.min(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in percents])

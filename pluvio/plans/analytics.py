@@ -51,7 +51,7 @@ def ingest_latency_by_station(spark: SparkSession, root: str) -> DataFrame:
                    F.count_if(F.col("lag_min") > LATE_MINUTES).alias("late_rows"),
                    F.count_if(F.col("ingested_at").isNull()).alias("unstamped_rows")))
     pct = nearest_rank_percentiles(lags, "station_id", "lag_min",
-                                   {"median_lag_min": 50, "p95_lag_min": 95}).drop("n")
+                                   {"median_lag_min": 50, "p95_lag_min": 95})
     return (counts.join(pct, "station_id", "left")
             .select("station_id", "measured_rows", "median_lag_min", "p95_lag_min", "max_lag_min",
                     "late_rows", "unstamped_rows"))
