@@ -31,5 +31,5 @@ def replay(rows: DataFrame, time_col: str, folder: str, run: Callable[[DataFrame
         before = F.lit(True) if end is None else F.col(time_col) < end
         if start is None:
             before = before | F.col(time_col).isNull()
-        rows.where(after & before).write.mode("append").parquet(folder)
+        rows.where(after & before).write.mode("append").option("compression", "zstd").parquet(folder)
         run(spark.readStream.schema(rows.schema).parquet(folder))
