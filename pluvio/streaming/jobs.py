@@ -93,16 +93,21 @@ def refresh_marts(spark: SparkSession, changes: DataFrame, lake: layers.Lake, re
 
 
 def _refresh_silver(spark: SparkSession, lake: layers.Lake, replica_path: str, touched: DataFrame) -> None:
-    """Build silver from the replica, or only the months of the ``touched`` days where it exists."""
-    if not writers.table_exists(spark, lake.silver):
-        bronze = replication.live(replication.read_replica(spark, replica_path))
-        layers.write_silver(spark, clean.silver_observations(bronze), lake)
-        return
-    months = [r[0] for r in touched.select(month_start("observation_date")).distinct().collect()]
-    if months:
-        bronze = replication.live(writers.read_partitions(spark, replica_path, replication.PARTITION_COL, months))
-        rows = layers.with_month_partition(clean.silver_observations(bronze), "observation_date")
-        writers.replace_partitions(writers.cut_lineage(rows), lake.silver, layers.PARTITION_COL, months)
+    """Build silver from the replica, or only the months of the ``touched`` days where it exists.
+
+    The replica's files hold a month each, so silver is written without a shuffle.
+    """
+    months = []
+    if writers.table_exists(spark, lake.silver):
+        months = [r[0] for r in touched.select(month_start("observation_date")).distinct().collect()]
+        if not months:
+            return
+        versions = writers.read_partitions(spark, replica_path, replication.PARTITION_COL, months)
+    else:
+        versions = spark.read.parquet(replica_path)
+    silver = clean.silver_observations(replication.live(versions))
+    writers.replace_partitions(layers.with_month_partition(silver, "observation_date"), lake.silver, layers.PARTITION_COL,
+                               months, gathered=True)
 
 
 def _record(spark: SparkSession, lake: layers.Lake, batch_id: int, layer: str, results) -> None:
