@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from pluvio.functions.time import timestamp_literal, utc_date
 from pluvio.operators import replication, writers
+from pluvio.operators.key_marks import mark_keys
 from pluvio.schemas import KEY, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 
 LOG_SCHEMA = ("run_date date, start_position bigint, end_position bigint, changes_read bigint, keys_added bigint, "
@@ -73,14 +74,19 @@ class ReplicationRuns:
         self._store(replication.latest_versions(replication.change_versions(todays)), run)
         times = F.col("observation_time")
         read, newest, *span = todays.agg(F.count_distinct("_seq"), F.max("_seq"), F.unix_micros(F.min(times)), F.unix_micros(F.max(times))).first()
-        added, removed = self._net_keys(known, run, times.between(*[F.timestamp_micros(F.lit(t)) for t in span]))
+        added, removed = self._net_keys(known, run, times.between(*[F.timestamp_micros(F.lit(t)) for t in span]), read)
         position = max(last.end_position, newest or 0)
         self._finish(date, last.end_position, position, read, added, removed, last.bronze_rows + added - removed)
         return run
 
-    def _net_keys(self, known: int, run: int, near: Column) -> tuple[int, int]:
-        """How many keys the versions of ``run``, all ``near``, add to bronze and remove from it."""
-        both = self._versions().where(((F.col("run") <= known) | (F.col("run") == run)) & near)
+    def _net_keys(self, known: int, run: int, near: Column, count: int) -> tuple[int, int]:
+        """How many keys the ``count`` versions of ``run``, all ``near``, add to bronze and remove from it.
+
+        Older versions are shuffled only where the run may name their key.
+        """
+        versions = self._versions().select(*KEY, "_seq", "_op", "run").where(near)
+        fresh = versions.where(F.col("run") == run)
+        both = mark_keys(fresh, KEY, count).matching(versions.where(F.col("run") <= known)).unionByName(fresh)
         old, alive = F.col("run") <= known, F.coalesce(F.col("_op") != "D", F.lit(True))
         keys = both.groupBy(*KEY).agg(
             F.bool_or(~old).alias("touched"),
