@@ -1,20 +1,25 @@
 """The station-month mart as a feed of changes.
 
-After each replication run, only the station months that it touched are worked out again and compared
-with the figures published last. What differs is stored as the run's rows: the first mart and these rows,
-applied in order, give the mart after any run.
+After each replication run, only the station months that it touched are compared with the figures
+published last. What differs is stored as the run's rows: the first mart and these rows, applied in order,
+give the mart after any run.
+
+The totals of every station day are stored with each run. A run takes from them what its keys counted
+before and adds what they count now, so no other observation is read in full again. Amounts are added as
+decimals, which leave nothing behind when they are taken away.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions.time import month_start, timestamp_literal, utc_date
-from pluvio.operators import clean, marts, replication, writers
+from pluvio.functions.rain import rain_flag
+from pluvio.functions.time import month_start, utc_date
+from pluvio.operators import replication, writers
+from pluvio.operators.key_marks import mark_keys
 from pluvio.operators.replication_runs import ReplicationRuns
+from pluvio.schemas import KEY
 
 FIGURES = ["monthly_precip_mm", "days_with_data", "rainy_days"]
 FEED_SCHEMA = ("run_date date, station_id string, month date, change string, monthly_precip_mm double, days_with_data bigint, "
@@ -23,17 +28,35 @@ FEED_SCHEMA = ("run_date date, station_id string, month date, change string, mon
 TOLERANCE = 1e-9
 
 
-def station_months(versions: DataFrame) -> DataFrame:
-    """The mart's rows from the newest versions of some observations."""
-    live = replication.live(replication.latest_versions(versions))
-    return marts.station_monthly_precip(marts.station_daily_rain(clean.silver_observations(live)))
+DAY = ["station_id", "station_name", "observation_date"]
+DAY_SCHEMA = "station_id string, station_name string, observation_date date, observations bigint, raining bigint, mm decimal(38,18)"
+
+
+def _counted(versions: DataFrame) -> DataFrame:
+    """What each version adds to its station day; delete markers and rows without a time add nothing."""
+    live = replication.live(versions).where(F.col("observation_time").isNotNull())
+    return live.select("station_id", "station_name", utc_date("observation_time").alias("observation_date"),
+                       F.lit(1).cast("bigint").alias("observations"), rain_flag().cast("bigint").alias("raining"),
+                       F.coalesce(F.col("precipitation_last_3h_mm").try_cast("decimal(38,18)"), F.lit(0)).cast("decimal(38,18)").alias("mm"))
+
+
+def _day_totals(counted: DataFrame) -> DataFrame:
+    totals = [F.sum(c).alias(c) for c in ("observations", "raining", "mm")]
+    return counted.groupBy(*DAY).agg(*totals).where("observations > 0")
+
+
+def _station_months(days: DataFrame) -> DataFrame:
+    """The mart's rows from the totals of station days."""
+    return (days.groupBy("station_id", month_start("observation_date").alias("month"))
+            .agg(F.sum("mm").cast("double").alias("monthly_precip_mm"), F.count(F.lit(1)).alias("days_with_data"),
+                 F.count_if(F.col("raining") > 0).alias("rainy_days")))
 
 
 class MartFeed:
     """Changes of the mart under ``folder``, one part for each replication run."""
 
     def __init__(self, runs: ReplicationRuns, folder: str):
-        self.runs, self.spark, self.folder = runs, runs.spark, folder
+        self.runs, self.spark, self.folder, self.days_path = runs, runs.spark, folder, f"{folder}_days"
 
     def rows(self) -> DataFrame:
         """All published rows; those of run 0 are the first mart."""
@@ -52,22 +75,34 @@ class MartFeed:
             return
         versions = self.runs.finished_versions(run)
         if run == 0:
-            changed = station_months(versions).withColumn("change", F.lit("added"))
+            days = self._store_days(_day_totals(_counted(replication.resolve_repeated(versions))), run)
+            changed = _station_months(days).withColumn("change", F.lit("added"))
         else:
             changed = self._changed(versions, run)
         date = F.to_date(F.lit(str(run)), "yyyyMMdd") if run else F.lit(None).cast("date")
         changed.select(date.alias("run_date"), "station_id", "month", "change", *FIGURES).write.mode("overwrite").parquet(target)
 
+    def _store_days(self, days: DataFrame, run: int) -> DataFrame:
+        days.write.mode("overwrite").parquet(f"{self.days_path}/run={run}")
+        return self._days(run)
+
+    def _days(self, run: int) -> DataFrame:
+        return self.spark.read.schema(DAY_SCHEMA).parquet(f"{self.days_path}/run={run}")
+
     def _changed(self, versions: DataFrame, run: int) -> DataFrame:
-        month = month_start(utc_date("observation_time"))
-        touched = versions.where(F.col("run") == run).select("station_id", month.alias("month")).distinct()
-        first, last = touched.agg(F.min("month"), F.max("month")).first()
-        if first is None:
-            return self.mart(run).where("false").withColumn("change", F.lit(""))
-        after_last = (last.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-        within = (F.col("observation_time") >= timestamp_literal(first)) & (F.col("observation_time") < timestamp_literal(after_last))
-        near = versions.where(within).withColumn("month", month)
-        after = station_months(near.join(touched, ["station_id", "month"], "left_semi"))
+        last = self.rows().where(F.col("run") < run).agg(F.max("run")).first()[0] or 0
+        versions = versions.select(*KEY, "station_name", "precipitation_last_3h_mm", "weather_description", "_seq", "_op", "run")
+        fresh = versions.where(F.col("run") > last)
+        old = mark_keys(fresh, KEY, fresh.count()).matching(versions.where(F.col("run") <= last))
+        named = old.join(fresh.select(*[F.col(k).alias(f"_{k}") for k in KEY]).distinct(),
+                         [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEY], "left_semi")
+        # Used twice below, and small beside the versions that were searched for it.
+        named = writers.cut_lineage(named.drop(*[f"_{k}" for k in KEY]))
+        gone = _counted(replication.latest_versions(named)).withColumns({c: -F.col(c) for c in ("observations", "raining", "mm")})
+        now = _counted(replication.latest_versions(named.unionByName(fresh)))
+        days = self._store_days(_day_totals(self._days(last).unionByName(gone).unionByName(now)), run)
+        touched = fresh.select("station_id", month_start(utc_date("observation_time")).alias("month")).distinct()
+        after = _station_months(days).join(touched, ["station_id", "month"], "left_semi")
         before = self.mart(run).join(touched, ["station_id", "month"], "left_semi")
         both = after.select("station_id", "month", F.struct(*FIGURES).alias("new")).join(
             before.select("station_id", "month", F.struct(*FIGURES).alias("old")), ["station_id", "month"], "full")
