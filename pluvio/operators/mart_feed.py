gold_change_feed: search older versions once a run and store only changed days

Symptom: Every daily run reads the stored versions and the station days several times over.
Evidence: Over sf0.1 with 32 commit dates, 9,693,095 rows were read and 85 MB shuffled for 8,781 rows of the feed. The run and the publication each searched all older versions for the same keys, and each publication rewrote the totals of every station day and read them again.
Fix: A run stores the older versions that it replaces, and the publication takes them from there. Only station days that a run changes are stored with it; added up, they give the totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2216 -> 1996 s, shuffle 4.23 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 16.16 -> 11.87 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 169 -> 135 MB; at 6 GB of input CPU 7111 -> 5516 s, shuffle 27.11 -> 32.25 GB, spill 0.00 -> 0.00 GB, read 94.67 -> 67.87 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 2303 -> 1859 s, shuffle 4.23 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 16.17 -> 11.88 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 169 -> 135 MB.

@@ -4,9 +4,10 @@ After each replication run, only the station months that it touched are compared
 published last. What differs is stored as the run's rows: the first mart and these rows, applied in order,
 give the mart after any run.
 
-The totals of every station day are stored with each run. A run takes from them what its keys counted
-before and adds what they count now, so no other observation is read in full again. Amounts are added as
-decimals, which leave nothing behind when they are taken away.
+The first run stores the totals of every station day, and each later run by how much it changes them: less
+what its keys counted before, plus what they count now. Added up, they give the totals after any run, so no
+other observation is read again. Amounts are added as decimals, which leave nothing behind when they are
+taken away.
 """
 
 from __future__ import annotations
@@ -17,9 +18,7 @@ from pyspark.sql import functions as F
 from pluvio.functions.rain import rain_flag
 from pluvio.functions.time import month_start, utc_date
 from pluvio.operators import replication, writers
-from pluvio.operators.key_marks import mark_keys
-from pluvio.operators.replication_runs import ReplicationRuns
-from pluvio.schemas import KEY
+from pluvio.operators.replication_runs import REPLACED_COLUMNS, ReplicationRuns
 
 FIGURES = ["monthly_precip_mm", "days_with_data", "rainy_days"]
 FEED_SCHEMA = ("run_date date, station_id string, month date, change string, monthly_precip_mm double, days_with_data bigint, "
@@ -40,9 +39,8 @@ def _counted(versions: DataFrame) -> DataFrame:
                        F.coalesce(F.col("precipitation_last_3h_mm").try_cast("decimal(38,18)"), F.lit(0)).cast("decimal(38,18)").alias("mm"))
 
 
-def _day_totals(counted: DataFrame) -> DataFrame:
-    totals = [F.sum(c).alias(c) for c in ("observations", "raining", "mm")]
-    return counted.groupBy(*DAY).agg(*totals).where("observations > 0")
+def _by_day(counted: DataFrame) -> DataFrame:
+    return counted.groupBy(*DAY).agg(*[F.sum(c).alias(c) for c in ("observations", "raining", "mm")])
 
 
 def _station_months(days: DataFrame) -> DataFrame:
@@ -56,7 +54,7 @@ class MartFeed:
     """Changes of the mart under ``folder``, one part for each replication run."""
 
     def __init__(self, runs: ReplicationRuns, folder: str):
-        self.runs, self.spark, self.folder, self.days_path = runs, runs.spark, folder, f"{folder}_days"
+        self.runs, self.spark, self.folder, self.days_path = runs, runs.spark, folder, f"{folder}_day_changes"
 
     def rows(self) -> DataFrame:
         """All published rows; those of run 0 are the first mart."""
@@ -75,34 +73,40 @@ class MartFeed:
             return
         versions = self.runs.finished_versions(run)
         if run == 0:
-            days = self._store_days(_day_totals(_counted(replication.resolve_repeated(versions))), run)
-            changed = _station_months(days).withColumn("change", F.lit("added"))
+            self._store_days(_by_day(_counted(replication.resolve_repeated(versions))), run)
+            changed = _station_months(self._days(run)).withColumn("change", F.lit("added"))
         else:
             changed = self._changed(versions, run)
         date = F.to_date(F.lit(str(run)), "yyyyMMdd") if run else F.lit(None).cast("date")
         changed.select(date.alias("run_date"), "station_id", "month", "change", *FIGURES).write.mode("overwrite").parquet(target)
 
-    def _store_days(self, days: DataFrame, run: int) -> DataFrame:
-        days.write.mode("overwrite").parquet(f"{self.days_path}/run={run}")
-        return self._days(run)
+    def _published(self, run: int) -> list[int]:
+        """The runs before ``run`` that were published, in order."""
+        return [r for r in writers.finished_partitions(self.spark, self.folder, "run") if r < run]
+
+    def _store_days(self, changes: DataFrame, run: int) -> None:
+        changes.where("observations != 0 or raining != 0 or mm != 0").write.mode("overwrite").parquet(f"{self.days_path}/run={run}")
+
+    def _day_changes(self, runs: list[int]) -> DataFrame:
+        return self.spark.read.schema(f"{DAY_SCHEMA}, run int").parquet(self.days_path).where(F.col("run").isin(runs)).drop("run")
 
     def _days(self, run: int) -> DataFrame:
-        return self.spark.read.schema(DAY_SCHEMA).parquet(f"{self.days_path}/run={run}")
+        """The totals of every station day after ``run``."""
+        return _by_day(self._day_changes([*self._published(run), run])).where("observations > 0")
 
     def _changed(self, versions: DataFrame, run: int) -> DataFrame:
-        last = self.rows().where(F.col("run") < run).agg(F.max("run")).first()[0] or 0
-        versions = versions.select(*KEY, "station_name", "precipitation_last_3h_mm", "weather_description", "_seq", "_op", "run")
-        fresh = versions.where(F.col("run") > last)
-        old = mark_keys(fresh, KEY, fresh.count()).matching(versions.where(F.col("run") <= last))
-        named = old.join(fresh.select(*[F.col(k).alias(f"_{k}") for k in KEY]).distinct(),
-                         [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEY], "left_semi")
-        # Used twice below, and small beside the versions that were searched for it.
-        named = writers.cut_lineage(named.drop(*[f"_{k}" for k in KEY]))
-        gone = _counted(replication.latest_versions(named)).withColumns({c: -F.col(c) for c in ("observations", "raining", "mm")})
-        now = _counted(replication.latest_versions(named.unionByName(fresh)))
-        days = self._store_days(_day_totals(self._days(last).unionByName(gone).unionByName(now)), run)
-        touched = fresh.select("station_id", month_start(utc_date("observation_time")).alias("month")).distinct()
-        after = _station_months(days).join(touched, ["station_id", "month"], "left_semi")
+        published = self._published(run)
+        last = published[-1]
+        fresh = versions.where(F.col("run") > last).select(*REPLACED_COLUMNS)
+        replaced = self.runs.replaced_versions(last, run)
+        gone = _counted(replaced).withColumns({c: -F.col(c) for c in ("observations", "raining", "mm")})
+        now = _counted(replication.latest_versions(replaced.unionByName(fresh)))
+        self._store_days(_by_day(gone.unionByName(now)), run)
+        # Where no day has changed, neither has the month.
+        month = month_start("observation_date").alias("month")
+        touched = self._day_changes([run]).select("station_id", month).distinct()
+        days = self._day_changes([*published, run]).select("*", month).join(touched, ["station_id", "month"], "left_semi")
+        after = _station_months(_by_day(days).where("observations > 0"))
         before = self.mart(run).join(touched, ["station_id", "month"], "left_semi")
         both = after.select("station_id", "month", F.struct(*FIGURES).alias("new")).join(
             before.select("station_id", "month", F.struct(*FIGURES).alias("old")), ["station_id", "month"], "full")

@@ -4,13 +4,16 @@ A run stores the versions that it brings in a folder of its own and then adds on
 which holds the log position and the run's counts. Only folders that the log knows are part of bronze, so
 data and position become valid together. What an interrupted run left behind is replaced when it runs
 again, and a run that the log already has does nothing.
+
+Beside its versions, a run stores the older ones that they replace. What bronze held for these keys before
+the run is then known without searching all versions again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +29,10 @@ LOG_SCHEMA = ("run_date date, start_position bigint, end_position bigint, change
 VERSION_SCHEMA = T.StructType([*OBSERVATION_SCHEMA, T.StructField("_seq", T.LongType()), T.StructField("_op", T.StringType()),
                                T.StructField("run", T.IntegerType())])
 
+# What is kept of a replaced version: all that the marts are built from. ``run`` is the run that brought it.
+REPLACED_COLUMNS = [*KEY, "station_name", "precipitation_last_3h_mm", "weather_description", "_seq", "_op", "run"]
+REPLACED_SCHEMA = T.StructType([*[VERSION_SCHEMA[c] for c in REPLACED_COLUMNS], T.StructField("replaced_by", T.IntegerType())])
+
 
 class ReplicationRuns:
     """Bronze versions and the run log under ``folder``.
@@ -35,6 +42,7 @@ class ReplicationRuns:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.versions, self.log_path = spark, f"{folder}/versions", f"{folder}/run_log"
+        self.replaced = f"{folder}/replaced"
 
     def log(self) -> DataFrame:
         """One row per finished run; the snapshot has no date."""
@@ -56,6 +64,12 @@ class ReplicationRuns:
         """All versions stored by the runs up to ``run``."""
         return self._versions().where(F.col("run") <= run)
 
+    def replaced_versions(self, after: int, run: int) -> DataFrame:
+        """What bronze held after run ``after`` for the keys that the later runs up to ``run`` name, delete markers included."""
+        stored = self.spark.read.schema(REPLACED_SCHEMA).parquet(self.replaced)
+        since = F.col("replaced_by").between(after + 1, run) & (F.col("run") <= after)
+        return replication.latest_versions(stored.where(since).drop("replaced_by"))
+
     def seed(self, snapshot: DataFrame) -> None:
         """Start bronze from ``snapshot``, unless that was done before."""
         if self._last() is None:
@@ -74,25 +88,31 @@ class ReplicationRuns:
         self._store(replication.latest_versions(replication.change_versions(todays)), run)
         times = F.col("observation_time")
         read, newest, *span = todays.agg(F.count_distinct("_seq"), F.max("_seq"), F.unix_micros(F.min(times)), F.unix_micros(F.max(times))).first()
-        added, removed = self._net_keys(known, run, times.between(*[F.timestamp_micros(F.lit(t)) for t in span]), read)
+        added, removed = self._replace(known, run, times.between(*[F.timestamp_micros(F.lit(t)) for t in span]), read)
         position = max(last.end_position, newest or 0)
         self._finish(date, last.end_position, position, read, added, removed, last.bronze_rows + added - removed)
         return run
 
-    def _net_keys(self, known: int, run: int, near: Column, count: int) -> tuple[int, int]:
-        """How many keys the ``count`` versions of ``run``, all ``near``, add to bronze and remove from it.
+    def _replace(self, known: int, run: int, near: Column, count: int) -> tuple[int, int]:
+        """Store the older versions that the ``count`` versions of ``run``, all ``near``, replace.
 
-        Older versions are shuffled only where the run may name their key.
+        Gives how many keys the run adds to bronze and removes from it. Older versions are shuffled only where
+        the run may name their key.
         """
-        versions = self._versions().select(*KEY, "_seq", "_op", "run").where(near)
+        versions = self._versions().select(*REPLACED_COLUMNS).where(near)
         fresh = versions.where(F.col("run") == run)
         both = mark_keys(fresh, KEY, count).matching(versions.where(F.col("run") <= known)).unionByName(fresh)
         old, alive = F.col("run") <= known, F.coalesce(F.col("_op") != "D", F.lit(True))
+        older = F.struct(*[c for c in REPLACED_COLUMNS if c not in KEY], alive.alias("alive"))
         keys = both.groupBy(*KEY).agg(
             F.bool_or(~old).alias("touched"),
-            F.coalesce(F.max_by(F.when(old, alive), F.when(old, F.col("_seq"))), F.lit(False)).alias("before"),
+            F.max_by(F.when(old, older), F.when(old, F.col("_seq"))).alias("older"),
             F.max_by(alive, "_seq").alias("after")).where("touched")
-        return keys.agg(F.count_if(F.expr("after and not before")), F.count_if(F.expr("before and not after"))).first()
+        before, net = F.coalesce("older.alive", F.lit(False)), Observation()
+        (keys.observe(net, F.count_if(F.col("after") & ~before).alias("added"), F.count_if(before & ~F.col("after")).alias("removed"))
+         .where("older is not null").select(*KEY, "older.*").drop("alive")
+         .write.mode("overwrite").parquet(f"{self.replaced}/replaced_by={run}"))
+        return net.get["added"], net.get["removed"]
 
     def bronze(self) -> DataFrame:
         """The newest live version of every key after the last finished run."""

@@ -53,6 +53,12 @@ def _partitions(spark: SparkSession, path: str, partition_col: str) -> set[str]:
     return {name.partition("=")[2] for name in names if name.startswith(f"{partition_col}=")}
 
 
+def finished_partitions(spark: SparkSession, path: str, partition_col: str) -> list[int]:
+    """The whole-number partitions at ``path`` whose own write was completed, in order."""
+    fs, done = _fs_path(spark, f"{path}/{partition_col}=*/_SUCCESS")
+    return sorted(int(status.getPath().getParent().getName().partition("=")[2]) for status in fs.globStatus(done))
+
+
 # A task that writes rows as they come keeps so many files open before it sorts the rest by partition.
 OPEN_FILES = 32
 
