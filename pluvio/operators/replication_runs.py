@@ -77,8 +77,17 @@ class ReplicationRuns:
             self._store(replication.snapshot_versions(snapshot).repartitionByRange("observation_time"), 0)
             self._finish(None, 0, 0, 0, 0, 0, self.finished_versions(0).select(*KEY).distinct().count())
 
-    def run(self, changes: DataFrame, date: dt.date) -> int:
-        """Apply the changes committed on ``date`` (UTC), each once, from the stored position on; gives the run's number."""
+    def named_snapshot(self, changes: DataFrame) -> DataFrame:
+        """The snapshot's versions whose key ``changes`` name, found in one pass for all runs that apply them."""
+        snapshot = self.finished_versions(0).select(*REPLACED_COLUMNS)
+        named = changes.select(*[F.col(k).alias(f"_{k}") for k in KEY])
+        return writers.cut_lineage(snapshot.join(named, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEY], "left_semi"))
+
+    def run(self, changes: DataFrame, date: dt.date, snapshot: DataFrame | None = None) -> int:
+        """Apply the changes committed on ``date`` (UTC), each once, from the stored position on; gives the run's number.
+
+        ``snapshot`` is what ``named_snapshot`` found for these changes; without it, the whole snapshot is searched.
+        """
         last = self._last()
         if last.run_date is not None and last.run_date >= date:
             return _number(date)
@@ -88,12 +97,12 @@ class ReplicationRuns:
         self._store(replication.latest_versions(replication.change_versions(todays)), run)
         times = F.col("observation_time")
         read, newest, *span = todays.agg(F.count_distinct("_seq"), F.max("_seq"), F.unix_micros(F.min(times)), F.unix_micros(F.max(times))).first()
-        added, removed = self._replace(known, run, times.between(*[F.timestamp_micros(F.lit(t)) for t in span]), read)
+        added, removed = self._replace(known, run, times.between(*[F.timestamp_micros(F.lit(t)) for t in span]), read, snapshot)
         position = max(last.end_position, newest or 0)
         self._finish(date, last.end_position, position, read, added, removed, last.bronze_rows + added - removed)
         return run
 
-    def _replace(self, known: int, run: int, near: Column, count: int) -> tuple[int, int]:
+    def _replace(self, known: int, run: int, near: Column, count: int, snapshot: DataFrame | None) -> tuple[int, int]:
         """Store the older versions that the ``count`` versions of ``run``, all ``near``, replace.
 
         Gives how many keys the run adds to bronze and removes from it. Older versions are shuffled only where
@@ -101,7 +110,10 @@ class ReplicationRuns:
         """
         versions = self._versions().select(*REPLACED_COLUMNS).where(near)
         fresh = versions.where(F.col("run") == run)
-        both = mark_keys(fresh, KEY, count).matching(versions.where(F.col("run") <= known)).unionByName(fresh)
+        stored = versions.where(F.col("run") <= known)
+        if snapshot is not None:
+            stored = stored.where(F.col("run") > 0).unionByName(snapshot.where(near))
+        both = mark_keys(fresh, KEY, count).matching(stored).unionByName(fresh)
         old, alive = F.col("run") <= known, F.coalesce(F.col("_op") != "D", F.lit(True))
         older = F.struct(*[c for c in REPLACED_COLUMNS if c not in KEY], alive.alias("alive"))
         keys = both.groupBy(*KEY).agg(

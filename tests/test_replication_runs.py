@@ -60,3 +60,20 @@ def test_the_mart_feed_gives_the_mart_after_every_run(spark, scratch):
         (DAYS[0], "A", january, "changed", 5.0, 1, 1), (DAYS[0], "B", january, "added", 1.0, 1, 1),
         (DAYS[1], "A", march, "removed", None, None, None), (DAYS[2], "B", january, "changed", 2.0, 1, 1)], key=str)
     assert rows(marts.mart(99999999)) == [("A", january, 5.0, 1, 1), ("B", january, 2.0, 1, 1)]
+
+
+def test_several_runs_search_the_snapshot_once(spark, scratch):
+    feed = changes(spark).localCheckpoint()
+    snapshot = obs_rows(spark, [("A", JAN, 1.0, None, None), ("A", MAR, 2.0, None, None), ("D", JAN, 3.0, None, None)])
+    results = []
+    for once in (True, False):
+        runs = ReplicationRuns(spark, f"{scratch}/{once}")
+        runs.seed(snapshot)
+        named = runs.named_snapshot(feed) if once else None
+        for day in DAYS:
+            last = runs.run(feed, day, named)
+        results.append((rows(runs.log()), rows(runs.bronze()), rows(runs.replaced_versions(0, last))))
+        if once:
+            # No change names D.
+            assert rows(named.select("station_id", "observation_time")) == [("A", JAN), ("A", MAR)]
+    assert results[0] == results[1]
